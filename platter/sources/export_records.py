@@ -78,7 +78,7 @@ def parsed_records(export: DataFrame) -> DataFrame:
 
 def _field(name: str) -> Column:
     pos = F.array_position(F.col("names"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
 def _present(text: Column) -> Column:
@@ -113,11 +113,12 @@ def typed_fields(records: DataFrame) -> DataFrame:
     return staged.select("*", *typed_cols, bad.alias("bad_value"))
 
 
-def well_formed(records: DataFrame) -> Column:
+def well_formed() -> Column:
+    """True for a non-empty, well-quoted record with the header's field count."""
     return F.col("non_empty") & F.col("well_quoted") & F.coalesce(F.col("field_count_ok"), F.lit(False))
 
 
-def quarantine_reason(records: DataFrame) -> Column:
+def quarantine_reason() -> Column:
     """First reason that applies: empty, bad_quoting, field_count, bad_value; null for good records."""
     return (
         F.when(~F.col("non_empty"), F.lit("empty"))
