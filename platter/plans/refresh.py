@@ -191,7 +191,7 @@ def resume_refresh_load(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    period_hours: int = 24 * 7,
+    period_hours: int = 24 * 30,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Merge observations into the stored track table batch by batch, resuming from recorded progress.
