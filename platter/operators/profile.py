@@ -18,19 +18,16 @@ from platter.functions.render import plain_double
 from platter.functions.text import MISSING_TOKENS, is_missing
 
 
-def _value_text(df: DataFrame, name: str):
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (DoubleType, FloatType)):
-        return plain_double(F.col(name))
-    return F.col(name).cast("string")
-
-
 def stacked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Long form ``(column_name, value)``: one row per cell, ``value`` null when the cell is missing."""
+    """Long form ``(column_name, value)``: one row per cell, ``value`` null when the cell is missing.
+
+    Values are cast to text with Spark's own rendering (cheap and one-to-one per type); doubles
+    are rendered as plain decimals later, on the aggregated distinct values only.
+    """
     cells = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.when(~is_missing(F.col(c), df.schema[c].dataType), _value_text(df, c)).alias("value"),
+            F.when(~is_missing(F.col(c), df.schema[c].dataType), F.col(c).cast("string")).alias("value"),
         )
         for c in columns
     ]
@@ -38,8 +35,18 @@ def stacked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, value, rows)`` for every column and value, missing cells as a null value."""
-    return stacked_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    """``(column_name, value, rows)`` for every column and value, missing cells as a null value.
+
+    Doubles appear in plain decimal notation (``0.00001``, not ``1.0E-5``).
+    """
+    freq = stacked_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    doubles = [c for c in columns if isinstance(df.schema[c].dataType, (DoubleType, FloatType))]
+    if not doubles:
+        return freq
+    rendered = F.when(F.col("column_name").isin(*doubles), plain_double(F.col("value").cast("double"))).otherwise(
+        F.col("value")
+    )
+    return freq.withColumn("value", rendered)
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
