@@ -106,7 +106,9 @@ def track_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = A
 
 def popularity_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k tracks whose popularity changed most between first and last observation."""
-    obs = distinct_observations(track_refresh(spark, data_dir)).where(F.col("popularity").isNotNull())
+    # Redeliveries are exact copies, so filtering before removing them is equivalent, and lets
+    # the filter reach the Parquet scan.
+    obs = distinct_observations(track_refresh(spark, data_dir).where(F.col("popularity").isNotNull()))
     per = obs.groupBy("track_id").agg(
         F.min_by("popularity", _version()).alias("first_popularity"),
         F.max_by("popularity", _version()).alias("last_popularity"),
@@ -137,7 +139,7 @@ def refresh_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-fetched titles that differ from the catalog title of the track."""
     track = catalog_of(spark, data_dir).track.select("track_id", F.col("track_name").alias("catalog_title"))
-    obs = distinct_observations(track_refresh(spark, data_dir)).where(F.col("track_name").isNotNull())
+    obs = distinct_observations(track_refresh(spark, data_dir).where(F.col("track_name").isNotNull()))
     obs = obs.select("track_id", truncate_chars("track_name", TITLE_LIMIT).alias("observed_title"), "fetched_at")
     j = obs.join(track, "track_id").where(F.col("observed_title") != F.col("catalog_title"))
     return j.groupBy("track_id", "observed_title").agg(
