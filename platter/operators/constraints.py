@@ -61,10 +61,13 @@ def max_length_violations(df: DataFrame, table: str, column: str, key_col: str,
 def fan_out(pairs: DataFrame, parent: str, child: str) -> DataFrame:
     """One row: the most distinct children of one parent and the most distinct parents of one child."""
     p = pairs.where(F.col(parent).isNotNull() & F.col(child).isNotNull()).select(parent, child).distinct()
-    per_parent = p.groupBy(parent).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c").alias("max_children"))
-    per_child = p.groupBy(child).agg(F.count(F.lit(1)).alias("_p")).agg(F.max("_p").alias("max_parents"))
-    # Both sides are single-row aggregates.
-    return per_parent.join(per_child, how="inner").select(
-        F.coalesce("max_children", F.lit(0)).cast("long").alias("max_children"),
-        F.coalesce("max_parents", F.lit(0)).cast("long").alias("max_parents"),
+    per_parent = p.groupBy(parent).agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("_n").alias("_children"), F.lit(None).cast("long").alias("_parents")
+    )
+    per_child = p.groupBy(child).agg(F.count(F.lit(1)).alias("_n")).select(
+        F.lit(None).cast("long").alias("_children"), F.col("_n").alias("_parents")
+    )
+    return per_parent.unionByName(per_child).agg(
+        F.coalesce(F.max("_children"), F.lit(0)).cast("long").alias("max_children"),
+        F.coalesce(F.max("_parents"), F.lit(0)).cast("long").alias("max_parents"),
     )

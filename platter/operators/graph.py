@@ -1,7 +1,8 @@
 """Connected components of a bipartite membership graph (members linked through shared groups).
 
 Labels propagate member -> group -> member as minimums, one pair of hash aggregates per round,
-so no pair of members is ever materialised. Each round's labels are checkpointed to the shared
+so no pair of members is ever materialised; pointer jumping (a member adopts its label's label)
+shortens long chains. Each round's labels are checkpointed to the shared
 checkpoint folder (short lineage, survives executor loss); the loop ends when no label changes.
 """
 
@@ -31,10 +32,18 @@ def membership_components(
     for _ in range(max_rounds):
         group_min = edges.join(labels, member_col).groupBy(group_col).agg(F.min("label").alias("_g"))
         via_groups = edges.join(group_min, group_col).groupBy(member_col).agg(F.min("_g").alias("_m"))
-        updated = labels.join(via_groups, member_col, "left").select(
+        stepped = labels.join(via_groups, member_col, "left").select(
             member_col,
             F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"),
             (F.coalesce(F.col("_m"), F.col("label")) < F.col("label")).alias("_changed"),
+        )
+        # Pointer jumping: a member takes its label's own label, so long chains collapse in
+        # about log(length) rounds instead of one round per link.
+        hop = labels.select(F.col(member_col).alias("_lbl"), F.col("label").alias("_hop"))
+        updated = stepped.join(hop, stepped["label"] == hop["_lbl"], "left").select(
+            member_col,
+            F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"),
+            (F.col("_changed") | (F.coalesce(F.col("_hop"), F.col("label")) < F.col("label"))).alias("_changed"),
         ).checkpoint(eager=True)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")

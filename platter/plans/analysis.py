@@ -7,7 +7,7 @@ of its genres.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platter.functions.text import literal_pieces, name_key, name_pieces
@@ -77,9 +77,9 @@ def feature_combinations(spark: SparkSession, data_dir: str, k: int = 10, min_sh
         _level("energy").alias("energy_bin"),
         _level("valence").alias("valence_bin"),
     ).agg(F.count(F.lit(1)).cast("long").alias("tracks"), F.avg("popularity").alias("mean_popularity"))
-    total = track.agg(F.count(F.lit(1)).alias("_total"))
-    # The cell table has at most 64 rows; the one-row total joins it as a broadcast.
-    cells = cells.join(F.broadcast(total), how="inner").where(F.col("tracks") >= F.col("_total") * min_share)
+    # The cell table has at most 64 rows, so the total is a window over it.
+    cells = cells.withColumn("_total", F.sum("tracks").over(Window.partitionBy()))
+    cells = cells.where(F.col("tracks") >= F.col("_total") * min_share)
     cells = cells.withColumn("_score", F.round("mean_popularity", 6))
     top = top_k_by_count(cells, "_score", ["danceability_bin", "energy_bin", "valence_bin"], k)
     return top.select("rank", "danceability_bin", "energy_bin", "valence_bin", "tracks", "mean_popularity")
@@ -223,8 +223,6 @@ def popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     bands = track.groupBy((F.floor(F.col("popularity") / 10) * 10).cast("int").alias("band")).agg(
         F.count(F.lit(1)).cast("long").alias("tracks")
     )
-    from pyspark.sql import Window
-
     # At most eleven bands: the total is a window over the tiny band table.
     return bands.withColumn("share", F.col("tracks") / F.sum("tracks").over(Window.partitionBy()))
 

@@ -139,6 +139,16 @@ class Catalog:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in CATALOG_TABLES}
 
+    def materialized(self) -> "Catalog":
+        """The same tables with the derived ones checkpointed once (dimensions already are).
+
+        Audits and writes then read the checkpoints instead of recomputing the collated joins.
+        """
+        track = self.track.checkpoint(eager=True)
+        artist_track = self.artist_track.checkpoint(eager=True)
+        artist_album = bridge_artist_album(artist_track, track).checkpoint(eager=True)
+        return Catalog(self.genre, self.album, self.artist, track, artist_track, artist_album)
+
 
 def build_catalog(cleaned: DataFrame, match: str = "normalized") -> Catalog:
     """Build the six tables from cleaned rows. The first-row set is checkpointed once and shared."""

@@ -142,7 +142,7 @@ def store_catalog(
     spark: SparkSession, raw: DataFrame, cleaned: DataFrame, out_dir: str, db: str
 ) -> dict[str, DataFrame]:
     """Audit, write findings, write the six tables and return them read back from storage."""
-    cat = build_catalog(cleaned)
+    cat = build_catalog(cleaned).materialized()
     findings = {
         "not_null": not_null_findings(raw),
         "unique_keys": unique_findings(cat),

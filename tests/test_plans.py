@@ -12,7 +12,8 @@ def plan_of(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [catalog.top_tracks, analysis.genre_profile, analysis.artist_popularity_rank, loading.audit_unique_keys,
-     refresh.track_state_as_of, cleaning.explore_raw_export, analysis.genre_top_tracks],
+     refresh.track_state_as_of, cleaning.explore_raw_export, analysis.genre_top_tracks,
+     analysis.feature_combinations, loading.audit_cardinality, analysis.popularity_histogram],
 )
 def test_no_cartesian_or_python_rows(spark, sf0001, job):
     plan = plan_of(job(spark, sf0001))
