@@ -22,6 +22,7 @@ from platter.operators.analytics import (
 from platter.operators.profile import top_k_by_count
 from platter.plans.catalog import (
     artist_pieces,
+    build_catalog,
     catalog_of,
     cleaned_rows,
     first_genre_rows,
@@ -173,7 +174,7 @@ def album_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def album_title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Album titles whose tracks have two or more distinct lead performers."""
     cleaned = cleaned_rows(spark, data_dir)
-    cat = catalog_of(spark, data_dir)
+    cat = build_catalog(cleaned)
     first = first_rows(cleaned)
     leads = first.select("track_id", F.element_at(name_pieces("artists"), 1).alias("_lead")).where(
         F.col("_lead").isNotNull()
@@ -230,7 +231,7 @@ def popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_link_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks that lose performer links under the literal lookup rule."""
     cleaned = cleaned_rows(spark, data_dir)
-    cat = catalog_of(spark, data_dir)
+    cat = build_catalog(cleaned)
     first = first_rows(cleaned)
     normalized = cat.artist_track.groupBy("track_id").agg(F.count(F.lit(1)).cast("long").alias("links_normalized"))
     pieces = first.select("track_id", F.explode(literal_pieces("artists")).alias("piece"))
@@ -248,7 +249,7 @@ def artist_link_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling that the artist dimension merges, with occurrences and how it differs."""
     cleaned = cleaned_rows(spark, data_dir)
-    cat = catalog_of(spark, data_dir)
+    cat = build_catalog(cleaned)
     spellings = artist_pieces(first_rows(cleaned)).groupBy(F.col("piece").alias("spelling")).agg(
         F.count(F.lit(1)).cast("long").alias("occurrences")
     )

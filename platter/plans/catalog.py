@@ -150,16 +150,55 @@ class Catalog:
         return Catalog(self.genre, self.album, self.artist, track, artist_track, artist_album)
 
 
+class BuiltCatalog(Catalog):
+    """The six tables derived from cleaned rows, each built on first use and then kept.
+
+    Dimensions are numbered with checkpointed dense ids, which runs Spark jobs; building lazily
+    means a query that needs only the track table never numbers performers.
+    """
+
+    def __init__(self, cleaned: DataFrame, match: str = "normalized") -> None:
+        self._cleaned = cleaned
+        self._match = match
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = build()
+        return self._built[name]
+
+    @property
+    def first(self) -> DataFrame:
+        return self._get("first", lambda: first_rows(self._cleaned).checkpoint(eager=True))
+
+    @property
+    def genre(self) -> DataFrame:
+        return self._get("genre", lambda: dim_genre(self._cleaned))
+
+    @property
+    def album(self) -> DataFrame:
+        return self._get("album", lambda: dim_album(self.first))
+
+    @property
+    def artist(self) -> DataFrame:
+        return self._get("artist", lambda: dim_artist(self.first))
+
+    @property
+    def track(self) -> DataFrame:
+        return self._get("track", lambda: fact_track(self.first, self.genre, self.album))
+
+    @property
+    def artist_track(self) -> DataFrame:
+        return self._get("artist_track", lambda: bridge_artist_track(self.first, self.artist, self._match))
+
+    @property
+    def artist_album(self) -> DataFrame:
+        return self._get("artist_album", lambda: bridge_artist_album(self.artist_track, self.track))
+
+
 def build_catalog(cleaned: DataFrame, match: str = "normalized") -> Catalog:
-    """Build the six tables from cleaned rows. The first-row set is checkpointed once and shared."""
-    first = first_rows(cleaned).checkpoint(eager=True)
-    genre = dim_genre(cleaned)
-    album = dim_album(first)
-    artist = dim_artist(first)
-    track = fact_track(first, genre, album)
-    artist_track = bridge_artist_track(first, artist, match)
-    artist_album = bridge_artist_album(artist_track, track)
-    return Catalog(genre, album, artist, track, artist_track, artist_album)
+    """The six tables from cleaned rows; the first-row set is checkpointed once and shared."""
+    return BuiltCatalog(cleaned, match)
 
 
 def top_tracks_from(catalog: Catalog, k: int = 5) -> DataFrame:
