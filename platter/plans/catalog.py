@@ -103,8 +103,8 @@ def fact_track(first: DataFrame, genre: DataFrame, album: DataFrame) -> DataFram
 def bridge_artist_track(first: DataFrame, artist: DataFrame, match: str = "normalized") -> DataFrame:
     """Performer credits. ``normalized`` matches collapsed names ignoring case and accents.
 
-    ``literal`` keeps the stricter rule of the original loader: pieces are only trimmed at the
-    ends and lower-cased, so inner double spaces or accent variants miss their performer.
+    ``literal`` is the stricter lookup: pieces are only trimmed at the ends and lower-cased, so
+    inner double spaces or accent variants miss their performer (see ``artist_link_loss``).
     """
     if match == "normalized":
         pieces = artist_pieces(first)

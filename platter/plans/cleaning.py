@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from platter.functions.text import MISSING_TOKENS, collapse_ws, name_pieces, parse_flag, strip_ws
+from platter.functions.text import MISSING_TOKENS, name_pieces, parse_flag, strip_ws
 from platter.operators.clean import any_missing, count_surplus, drop_missing, parse_flag_column
 from platter.operators.keys import dense_ids, holdout_split, sample_exact as exact_sample
 from platter.operators.profile import (
@@ -235,5 +235,3 @@ def write_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     write_csv(cleaned, f"{out_dir}/cleaned")
     return read_csv(spark, f"{out_dir}/cleaned", CLEAN_SCHEMA)
 
-
-__all__ = ["collapse_ws", "preprocess", "split_rows", "Window"]
