@@ -176,7 +176,7 @@ def album_title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaned_rows(spark, data_dir)
     cat = build_catalog(cleaned)
     first = first_rows(cleaned)
-    leads = first.select("track_id", F.element_at(name_pieces("artists"), 1).alias("_lead")).where(
+    leads = first.select("track_id", F.try_element_at(name_pieces("artists"), F.lit(1)).alias("_lead")).where(
         F.col("_lead").isNotNull()
     )
     lead_ids = leads.join(cat.artist, name_key(F.col("_lead")) == name_key(F.col("artist_name"))).select(
