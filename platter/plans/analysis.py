@@ -262,3 +262,29 @@ def artist_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("accent"))
     )
     return out.select("artist_name", "spelling", "occurrences", differs.alias("differs_by"))
+
+
+def artist_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each performer crosses genres: linked tracks, distinct genres, dominant genre.
+
+    Per performer with at least one linked track: ``tracks`` is the number of linked tracks,
+    ``genres`` the number of distinct genres among them, ``top_genre`` the genre holding most of
+    them (ties by genre name in code-point order) and ``top_genre_share`` its share of tracks.
+    Counts per (performer, genre) are combined map-side, so the per-performer window spans at
+    most one row per genre even for the busiest performer.
+    """
+    cat = catalog_of(spark, data_dir)
+    linked = cat.artist_track.join(cat.track.select("track_id", "genre_id"), "track_id").join(cat.genre, "genre_id")
+    per_genre = linked.groupBy("artist_id", "genre_name").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("artist_id").orderBy(F.desc("_n"), F.asc("genre_name"))
+    ranked = per_genre.withColumn("_rank", F.row_number().over(w))
+    per_artist = ranked.groupBy("artist_id").agg(
+        F.sum("_n").cast("long").alias("tracks"),
+        F.count(F.lit(1)).cast("long").alias("genres"),
+        F.max_by("genre_name", F.when(F.col("_rank") == 1, F.lit(1))).alias("top_genre"),
+        F.max(F.when(F.col("_rank") == 1, F.col("_n"))).alias("_top_n"),
+    )
+    return per_artist.join(cat.artist, "artist_id").select(
+        "artist_id", "artist_name", "tracks", "genres", "top_genre",
+        (F.col("_top_n") / F.col("tracks")).alias("top_genre_share"),
+    )

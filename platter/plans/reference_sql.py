@@ -481,3 +481,14 @@ WHERE o.popularity IS NOT NULL GROUP BY 1, 2
 """
 
 MAIN_SET_SQL = f"WITH {SPLIT} SELECT * EXCLUDE (split) FROM split WHERE split = 'main'"
+
+REFERENCE_SQL["artist_genre_reach"] = f"""
+WITH {CATALOG},
+pg AS (SELECT lk.artist_id, g.genre_name, count(*) AS n
+       FROM artist_track lk JOIN track t USING (track_id) JOIN genre g USING (genre_id) GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY n DESC, genre_name) AS rk FROM pg)
+SELECT artist_id, a.artist_name, CAST(sum(n) AS BIGINT) AS tracks, CAST(count(*) AS BIGINT) AS genres,
+       any_value(genre_name) FILTER (WHERE rk = 1) AS top_genre,
+       max(n) FILTER (WHERE rk = 1) / sum(n) AS top_genre_share
+FROM ranked JOIN artist a USING (artist_id) GROUP BY artist_id, a.artist_name
+"""

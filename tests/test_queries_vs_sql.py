@@ -50,6 +50,7 @@ QUERIES = {
     "artist_collaboration_pairs": analysis.artist_collaboration_pairs,
     "artist_popularity_rank": analysis.artist_popularity_rank,
     "artist_link_loss": analysis.artist_link_loss,
+    "artist_genre_reach": analysis.artist_genre_reach,
     "popularity_movers": refresh.popularity_movers,
     "refresh_lateness_report": refresh.refresh_lateness_report,
     "title_changes": refresh.title_changes,
