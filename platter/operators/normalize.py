@@ -43,7 +43,7 @@ def merged_name_dimension(names: DataFrame, name_col: str, id_col: str, key: Col
 def lookup_ids(df: DataFrame, dim: DataFrame, left_col: str, dim_name_col: str, dim_id_col: str) -> DataFrame:
     """Exact-match lookup of a name to its id; a miss gives a null id (left join)."""
     d = dim.select(F.col(dim_name_col).alias("_lk_name"), F.col(dim_id_col))
-    return df.join(d, df[left_col].eqNullSafe(d["_lk_name"]) & df[left_col].isNotNull(), "left").drop("_lk_name")
+    return df.join(d, df[left_col] == d["_lk_name"], "left").drop("_lk_name")
 
 
 def distinct_pairs(df: DataFrame, a: str, b: str) -> DataFrame:
