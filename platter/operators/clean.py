@@ -52,3 +52,20 @@ def count_surplus(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One-row frame: rows minus distinct rows over ``columns`` (three equal rows count two)."""
     groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("surplus"))
+
+
+def drop_unnamed_columns(df: DataFrame) -> DataFrame:
+    """Drop columns named like an exported index: containing 'unnamed' in any case, or ``_c<N>``
+    (Spark's name for a blank header)."""
+    import re
+
+    doomed = [c for c in df.columns if "unnamed" in c.lower() or re.fullmatch(r"_c\d+", c)]
+    return df.drop(*doomed)
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Lower-case column names and turn each space into '_'; two names that collide raise."""
+    names = [c.lower().replace(" ", "_") for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide after normalising: {names}")
+    return df.toDF(*names)

@@ -25,7 +25,7 @@ from platter.operators.constraints import (
 from platter.plans.catalog import CATALOG_TABLES, Catalog, build_catalog, catalog_of, cleaned_rows
 from platter.plans.cleaning import preprocess
 from platter.session import new_work_dir
-from platter.sources.catalog_store import read_stored, recreate_namespace, write_table
+from platter.sources.catalog_store import list_tables, read_stored, recreate_namespace, write_table
 from platter.sources.csv_files import read_csv
 from platter.sources.tables import CLEAN_SCHEMA, track_refresh, track_rows
 
@@ -154,6 +154,9 @@ def store_catalog(
     recreate_namespace(spark, db, f"{out_dir}/warehouse", CATALOG_TABLES)
     for name, df in cat.tables().items():
         write_table(df, db, name, f"{out_dir}/tables/{name}")
+    missing = set(CATALOG_TABLES) - set(list_tables(spark, db))
+    if missing:
+        raise RuntimeError(f"tables not registered after the load: {sorted(missing)}")
     return {name: read_stored(spark, f"{out_dir}/tables/{name}") for name in CATALOG_TABLES}
 
 

@@ -37,3 +37,26 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 def list_tables(spark: SparkSession, db: str) -> list[str]:
     """Names of the stored (non-temporary) tables of a namespace."""
     return [r["tableName"] for r in spark.sql(f"SHOW TABLES IN `{db}`").collect() if not r["isTemporary"]]
+
+
+def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: str) -> DataFrame:
+    """Append rows whose key is not stored yet; within the batch the lowest ``order`` wins.
+
+    Keeps the first row per key (a window with a row limit), removes keys already stored
+    (left anti join) and appends the rest as new files. Returns the appended rows.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
+    firsts = batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    from pyspark.errors import AnalysisException
+
+    try:
+        stored = spark.read.parquet(path).select(*keys)
+        fresh = firsts.join(stored, keys, "left_anti")
+    except AnalysisException:
+        fresh = firsts
+    fresh = fresh.checkpoint(eager=True)
+    append_rows(fresh, path)
+    return fresh

@@ -2,7 +2,8 @@
 
 Spark's CSV defaults trim edge spaces on write and split quoted newlines on read. These
 options keep commas, doubled quotes, newlines and edge spaces intact; reads always declare the
-schema instead of inferring it.
+schema instead of inferring it. An empty string reads back as null (as in the exported files,
+where an empty field means missing), so text columns should hold no empty strings.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
 
@@ -36,3 +36,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with a header and inferred types, for a first look at an unknown file.
+
+    Inference scans the data once more and turns a column with a stray token into text, so
+    pipelines read with a declared schema instead (:func:`read_csv`).
+    """
+    return spark.read.options(**_COMMON).option("inferSchema", "true").option("multiLine", "true").csv(path)
