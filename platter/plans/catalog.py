@@ -201,6 +201,15 @@ def build_catalog(cleaned: DataFrame, match: str = "normalized") -> Catalog:
     return BuiltCatalog(cleaned, match)
 
 
+def stored_catalog(spark: SparkSession, tables_dir: str) -> Catalog:
+    """The six tables as stored by ``load_catalog`` under ``tables_dir``/<table>.
+
+    Analyses that take a :class:`Catalog` can run on the stored tables instead of rebuilding
+    the model from the raw export.
+    """
+    return Catalog(**{name: spark.read.parquet(f"{tables_dir}/{name}") for name in CATALOG_TABLES})
+
+
 def top_tracks_from(catalog: Catalog, k: int = 5) -> DataFrame:
     """The k most popular (track, artist) pairs with genre: a four-table join and a top-k."""
     joined = (

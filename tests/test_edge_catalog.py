@@ -76,3 +76,14 @@ def test_cleaning_is_idempotent(raw):
     again = clean_rows(once.withColumn("explicit", F.col("explicit").cast("string")))
     assert sorted(once.collect()) == sorted(again.select(once.columns).collect())
     assert set(DATA_COLUMNS) <= set(once.columns)
+
+
+def test_stored_catalog_round_trip(spark, raw, scratch):
+    from platter.plans.catalog import CATALOG_TABLES, stored_catalog
+
+    cat = build_catalog(clean_rows(raw))
+    for name, df in cat.tables().items():
+        df.write.parquet(f"{scratch}/{name}")
+    stored = stored_catalog(spark, scratch)
+    assert sorted(top_tracks_from(stored).collect()) == sorted(top_tracks_from(cat).collect())
+    assert set(stored.tables()) == set(CATALOG_TABLES)
