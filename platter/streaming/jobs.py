@@ -70,9 +70,24 @@ def stream_daily_genre_popularity(spark: SparkSession, data_dir: str, work: str
     return obs.read_table(spark, f"{work}/daily")
 
 
-def stream_hourly_observations_watermarked(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Hourly observation counts, each window emitted once when final, late data dropped."""
+def stream_hourly_observations_watermarked(
+    spark: SparkSession, data_dir: str, work: str | None = None, end_of_input: bool = True
+) -> DataFrame:
+    """Hourly observation counts, each window emitted once when final, late data dropped.
+
+    Windows within the last hour of event time never become final while the stream runs.
+    With ``end_of_input`` the input is taken as complete once the run has consumed it, and the
+    windows still held in the query's state (read from its checkpoint) are added to the
+    emitted ones. They are added only to the returned result, never to the sink, so a later
+    run with more input still emits each of them once, through the stream.
+    """
     work = work or new_work_dir(spark, "stream-hourly")
     deduped = _deduped(spark, data_dir, work)
     obs.hourly_observations(deduped, f"{work}/hourly", f"{work}/_chk/hourly")
-    return spark.read.parquet(f"{work}/hourly")
+    emitted = spark.read.parquet(f"{work}/hourly")
+    if not end_of_input:
+        return emitted
+    pending = spark.read.format("statestore").load(f"{work}/_chk/hourly").select(
+        F.col("key.window.start").alias("window_start"), F.col("value.count").cast("long").alias("observations")
+    )
+    return emitted.unionByName(pending)

@@ -84,3 +84,19 @@ def test_hourly_windows_emitted_once(spark, landing):
         per_hour[key] = per_hour.get(key, 0) + 1
     for hour, n in total.items():
         assert 1 <= n <= per_hour[hour]
+    # At the end of input every hour with an on-time observation is present: one whose hour
+    # had not closed (end + 1 hour) under the greatest fetch time of earlier batches.
+    seen = set()
+    counted = set()
+    watermark = None
+    for batch in ARRIVALS:
+        for r in batch:
+            if r[0] in seen:
+                continue
+            seen.add(r[0])
+            hour = r[2].replace(minute=0, tzinfo=None)
+            if watermark is None or hour + dt.timedelta(hours=1) > watermark:
+                counted.add(hour)
+        top = max(r[2] for r in batch).replace(tzinfo=None) - dt.timedelta(hours=1)
+        watermark = top if watermark is None else max(watermark, top)
+    assert set(total) == counted
