@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -57,8 +58,6 @@ def count_surplus(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def drop_unnamed_columns(df: DataFrame) -> DataFrame:
     """Drop columns named like an exported index: containing 'unnamed' in any case, or ``_c<N>``
     (Spark's name for a blank header)."""
-    import re
-
     doomed = [c for c in df.columns if "unnamed" in c.lower() or re.fullmatch(r"_c\d+", c)]
     return df.drop(*doomed)
 
