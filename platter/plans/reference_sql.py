@@ -492,3 +492,46 @@ SELECT artist_id, a.artist_name, CAST(sum(n) AS BIGINT) AS tracks, CAST(count(*)
        max(n) FILTER (WHERE rk = 1) / sum(n) AS top_genre_share
 FROM ranked JOIN artist a USING (artist_id) GROUP BY artist_id, a.artist_name
 """
+
+REFERENCE_SQL["album_title_collisions"] = f"""
+WITH {CATALOG},
+leads AS (SELECT track_id, {_pieces('artists')}[1] AS lead FROM first_rows),
+lead_ids AS (SELECT l.track_id, a.artist_id FROM leads l JOIN artist a ON {_name_key('l.lead')} = {_name_key('a.artist_name')}
+             WHERE l.lead IS NOT NULL)
+SELECT al.album_name, CAST(count(DISTINCT t.track_id) AS BIGINT) AS tracks,
+       CAST(count(DISTINCT li.artist_id) AS BIGINT) AS lead_performers
+FROM track t JOIN album al USING (album_id) LEFT JOIN lead_ids li USING (track_id)
+GROUP BY al.album_name HAVING count(DISTINCT li.artist_id) >= 2
+"""
+
+REFERENCE_SQL["artist_spelling_variants"] = f"""
+WITH {CATALOG},
+sp AS (SELECT piece AS spelling, count(*) AS occurrences FROM pieces GROUP BY piece),
+m AS (SELECT a.artist_id, a.artist_name, sp.spelling, sp.occurrences
+      FROM sp JOIN artist a ON {_name_key('sp.spelling')} = {_name_key('a.artist_name')}),
+multi AS (SELECT artist_id FROM m GROUP BY artist_id HAVING count(*) >= 2)
+SELECT artist_name, spelling, CAST(occurrences AS BIGINT) AS occurrences,
+       CASE WHEN spelling = artist_name THEN 'none' WHEN lower(spelling) = lower(artist_name) THEN 'case'
+            ELSE 'accent' END AS differs_by
+FROM m WHERE artist_id IN (SELECT artist_id FROM multi)
+"""
+
+
+def _text_key(c: str) -> str:
+    return _name_key(f"rtrim({c})")
+
+
+REFERENCE_SQL["audit_unique_keys"] = f"""
+WITH {CATALOG}
+SELECT 'genre' AS table_name, 'genre_id' AS key_columns, min(CAST(genre_id AS VARCHAR)) AS key_value,
+       CAST(count(*) AS BIGINT) AS rows FROM genre GROUP BY genre_id HAVING count(*) > 1
+UNION ALL SELECT 'genre', 'genre_name', min(genre_name), count(*) FROM genre GROUP BY {_text_key('genre_name')} HAVING count(*) > 1
+UNION ALL SELECT 'album', 'album_id', min(CAST(album_id AS VARCHAR)), count(*) FROM album GROUP BY album_id HAVING count(*) > 1
+UNION ALL SELECT 'artist', 'artist_id', min(CAST(artist_id AS VARCHAR)), count(*) FROM artist GROUP BY artist_id HAVING count(*) > 1
+UNION ALL SELECT 'artist', 'artist_name', min(artist_name), count(*) FROM artist GROUP BY {_text_key('artist_name')} HAVING count(*) > 1
+UNION ALL SELECT 'track', 'track_id', min(track_id), count(*) FROM track GROUP BY {_text_key('track_id')} HAVING count(*) > 1
+UNION ALL SELECT 'artist_track', 'artist_id,track_id', min(CAST(artist_id AS VARCHAR) || '|' || track_id), count(*)
+  FROM artist_track GROUP BY artist_id, {_text_key('track_id')} HAVING count(*) > 1
+UNION ALL SELECT 'artist_album', 'artist_id,album_id', min(CAST(artist_id AS VARCHAR) || '|' || CAST(album_id AS VARCHAR)), count(*)
+  FROM artist_album GROUP BY artist_id, album_id HAVING count(*) > 1
+"""
