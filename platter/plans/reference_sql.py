@@ -535,3 +535,29 @@ UNION ALL SELECT 'artist_track', 'artist_id,track_id', min(CAST(artist_id AS VAR
 UNION ALL SELECT 'artist_album', 'artist_id,album_id', min(CAST(artist_id AS VARCHAR) || '|' || CAST(album_id AS VARCHAR)), count(*)
   FROM artist_album GROUP BY artist_id, album_id HAVING count(*) > 1
 """
+
+_RAW_TYPES = {"row_ord": "bigint", **{c: "string" for c in _TEXT}, **{c: "int" for c in _INTS}, **{c: "double" for c in _DOUBLES}}
+_RAW_ORDER = ["row_ord"] + [c.strip() for c in DATA.split(",")]
+
+REFERENCE_SQL["explore_raw_export"] = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{_RAW_TYPES[c]}' AS data_type, "
+    f"CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE {_missing(c)}) AS BIGINT) AS missing_count, "
+    f"CAST(count(DISTINCT CASE WHEN NOT {_missing(c)} THEN {c} END) AS BIGINT) AS distinct_count FROM track_rows"
+    for i, c in enumerate(_RAW_ORDER)
+)
+
+_MAIN_CATALOG = CATALOG.replace(CLEANED + ",", "").replace("FROM cleaned", "FROM main_rows")
+
+REFERENCE_SQL["catalog_refresh"] = f"""
+WITH {SPLIT},
+main_rows AS (SELECT * EXCLUDE (split) FROM split WHERE split = 'main'),
+{_MAIN_CATALOG}
+SELECT 'main' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM main_rows
+UNION ALL SELECT 'holdout', count(*) FROM split WHERE split = 'holdout'
+UNION ALL SELECT 'genre', count(*) FROM genre
+UNION ALL SELECT 'album', count(*) FROM album
+UNION ALL SELECT 'artist', count(*) FROM artist
+UNION ALL SELECT 'track', count(*) FROM track
+UNION ALL SELECT 'artist_track', count(*) FROM artist_track
+UNION ALL SELECT 'artist_album', count(*) FROM artist_album
+"""
