@@ -561,3 +561,67 @@ UNION ALL SELECT 'track', count(*) FROM track
 UNION ALL SELECT 'artist_track', count(*) FROM artist_track
 UNION ALL SELECT 'artist_album', count(*) FROM artist_album
 """
+
+_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+_UNQUOTE = "lambda f: CASE WHEN starts_with(f, '\"') THEN replace(f[2:-2], '\"\"', '\"') ELSE f END"
+_SPLIT = f"list_transform(regexp_extract_all(',' || {{t}}, ',({_FIELD})', 1), {_UNQUOTE})"
+
+
+def _export_value(c: str) -> str:
+    raw = f"fields[list_position(names, '{c}')]"
+    present = f"CASE WHEN {raw} IN ({_TOKENS}) THEN NULL ELSE {raw} END"
+    if c == "row_ord":
+        return f"TRY_CAST({present} AS BIGINT) AS {c}"
+    if c in _INTS:
+        return f"TRY_CAST({present} AS INTEGER) AS {c}"
+    if c in _DOUBLES:
+        return f"TRY_CAST({present} AS DOUBLE) AS {c}"
+    if c == "explicit":
+        return f"{_flag(present)} AS {c}"
+    return f"{present} AS {c}"
+
+
+_EXPORT_PARSED = f"""
+hdr AS (SELECT file_name, list_transform({_SPLIT.format(t='text')},
+          lambda x, i: CASE WHEN i = 1 THEN 'row_ord' ELSE replace(lower(x), ' ', '_') END) AS names
+        FROM export_text WHERE record_no = 0),
+parsed AS (SELECT r.file_name, r.record_no, r.text, h.names,
+             CASE WHEN regexp_full_match(r.text, '(?:{_FIELD})(?:,(?:{_FIELD}))*') THEN {_SPLIT.format(t='r.text')} END AS fields
+           FROM export_text r JOIN hdr h USING (file_name) WHERE r.record_no > 0),
+good AS (SELECT * FROM parsed WHERE text <> '' AND fields IS NOT NULL AND len(fields) = len(names))
+"""
+
+REFERENCE_SQL["read_export_csv"] = f"""
+WITH {_EXPORT_PARSED}
+SELECT file_name, record_no, {", ".join(_export_value(c) for c in _RAW_ORDER)} FROM good
+"""
+
+
+def _bad_value() -> str:
+    tests = []
+    for c in _RAW_ORDER:
+        raw = f"fields[list_position(names, '{c}')]"
+        present = f"(CASE WHEN {raw} IN ({_TOKENS}) THEN NULL ELSE {raw} END)"
+        if c == "row_ord":
+            tests.append(f"({present} IS NOT NULL AND TRY_CAST({present} AS BIGINT) IS NULL)")
+        elif c in _INTS:
+            tests.append(f"({present} IS NOT NULL AND TRY_CAST({present} AS INTEGER) IS NULL)")
+        elif c in _DOUBLES:
+            tests.append(f"({present} IS NOT NULL AND TRY_CAST({present} AS DOUBLE) IS NULL)")
+        elif c == "explicit":
+            tests.append(f"({present} IS NOT NULL AND ({_flag(present)}) IS NULL)")
+    return " OR ".join(tests)
+
+
+REFERENCE_SQL["quarantine_bad_records"] = f"""
+WITH {_EXPORT_PARSED},
+reasons AS (
+  SELECT file_name, record_no,
+         CASE WHEN text = '' THEN 'empty'
+              WHEN fields IS NULL THEN 'bad_quoting'
+              WHEN len(fields) <> len(names) THEN 'field_count'
+              WHEN coalesce({_bad_value()}, false) THEN 'bad_value' END AS reason,
+         text
+  FROM parsed)
+SELECT * FROM reasons WHERE reason IS NOT NULL
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from platter.plans import analysis, catalog, cleaning, loading, refresh
+from platter.plans import analysis, catalog, cleaning, exports, loading, refresh
 from platter.plans.reference_sql import REFERENCE_SQL
 from platter.streaming import jobs as streams
 from tests.helpers import assert_same, duck
@@ -56,6 +56,8 @@ QUERIES = {
     "audit_unique_keys": loading.audit_unique_keys,
     "explore_raw_export": cleaning.explore_raw_export,
     "catalog_refresh": loading.catalog_refresh,
+    "read_export_csv": exports.read_export_csv,
+    "quarantine_bad_records": exports.quarantine_bad_records,
     "popularity_movers": refresh.popularity_movers,
     "refresh_lateness_report": refresh.refresh_lateness_report,
     "title_changes": refresh.title_changes,
