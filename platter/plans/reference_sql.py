@@ -582,18 +582,18 @@ def _export_value(c: str) -> str:
 
 
 _EXPORT_PARSED = f"""
-hdr AS (SELECT file_name, list_transform({_SPLIT.format(t='text')},
+ex_hdr AS (SELECT file_name, list_transform({_SPLIT.format(t='text')},
           lambda x, i: CASE WHEN i = 1 THEN 'row_ord' ELSE replace(lower(x), ' ', '_') END) AS names
         FROM export_text WHERE record_no = 0),
-parsed AS (SELECT r.file_name, r.record_no, r.text, h.names,
+ex_parsed AS (SELECT r.file_name, r.record_no, r.text, h.names,
              CASE WHEN regexp_full_match(r.text, '(?:{_FIELD})(?:,(?:{_FIELD}))*') THEN {_SPLIT.format(t='r.text')} END AS fields
-           FROM export_text r JOIN hdr h USING (file_name) WHERE r.record_no > 0),
-good AS (SELECT * FROM parsed WHERE text <> '' AND fields IS NOT NULL AND len(fields) = len(names))
+           FROM export_text r JOIN ex_hdr h USING (file_name) WHERE r.record_no > 0),
+ex_good AS (SELECT * FROM ex_parsed WHERE text <> '' AND fields IS NOT NULL AND len(fields) = len(names))
 """
 
 REFERENCE_SQL["read_export_csv"] = f"""
 WITH {_EXPORT_PARSED}
-SELECT file_name, record_no, {", ".join(_export_value(c) for c in _RAW_ORDER)} FROM good
+SELECT file_name, record_no, {", ".join(_export_value(c) for c in _RAW_ORDER)} FROM ex_good
 """
 
 
@@ -622,6 +622,27 @@ reasons AS (
               WHEN len(fields) <> len(names) THEN 'field_count'
               WHEN coalesce({_bad_value()}, false) THEN 'bad_value' END AS reason,
          text
-  FROM parsed)
+  FROM ex_parsed)
 SELECT * FROM reasons WHERE reason IS NOT NULL
 """
+
+_DATA_COLS = [c.strip() for c in DATA.split(",")]
+_EXPORT_CLEAN_MISSING = " OR ".join(
+    [f"{c} IS NULL" for c in _DATA_COLS if c != "explicit"]
+    + [f"isnan({c})" for c in _DOUBLES]
+    + [f"raw_explicit IS NULL OR raw_explicit IN ({_TOKENS})"]
+)
+
+REFERENCE_SQL["export_changes"] = f"""
+WITH {CLEANED},
+first_rows AS (SELECT * FROM cleaned QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY row_ord) = 1),
+{_EXPORT_PARSED},
+typed AS (SELECT file_name, record_no, fields[list_position(names, 'explicit')] AS raw_explicit,
+                 {", ".join(_export_value(c) for c in _RAW_ORDER)} FROM ex_good),
+kept AS (SELECT min((file_name, record_no)) AS pos, {DATA} FROM typed WHERE NOT ({_EXPORT_CLEAN_MISSING}) GROUP BY ALL),
+newest AS (SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY pos) = 1),
+diffs AS (SELECT o.track_id, list_filter([{", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED)}],
+                                         lambda x: x IS NOT NULL) AS changed_columns
+          FROM first_rows o JOIN newest n USING (track_id))
+SELECT * FROM diffs WHERE len(changed_columns) > 0
+"""
