@@ -646,3 +646,12 @@ diffs AS (SELECT o.track_id, list_filter([{", ".join(f"CASE WHEN o.{c} IS DISTIN
           FROM first_rows o JOIN newest n USING (track_id))
 SELECT * FROM diffs WHERE len(changed_columns) > 0
 """
+
+REFERENCE_SQL["append_new_artists"] = f"""
+WITH {CATALOG},
+cand AS (SELECT DISTINCT unnest({_pieces('artists')}) AS artist_name FROM track_refresh WHERE artists IS NOT NULL),
+fresh AS (SELECT * FROM cand WHERE {_name_key('artist_name')} NOT IN (SELECT {_name_key('artist_name')} FROM artist)),
+merged AS (SELECT min(artist_name) AS artist_name FROM fresh GROUP BY {_name_key('artist_name')})
+SELECT CAST((SELECT max(artist_id) FROM artist) + row_number() OVER (ORDER BY artist_name) AS BIGINT) AS artist_id, artist_name
+FROM merged
+"""
