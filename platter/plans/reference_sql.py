@@ -655,3 +655,8 @@ merged AS (SELECT min(artist_name) AS artist_name FROM fresh GROUP BY {_name_key
 SELECT CAST((SELECT max(artist_id) FROM artist) + row_number() OVER (ORDER BY artist_name) AS BIGINT) AS artist_id, artist_name
 FROM merged
 """
+
+REFERENCE_SQL["approx_top_artists"] = REFERENCE_SQL["artist_tokens"].replace(
+    "SELECT artist_name, CAST(count(*) AS BIGINT) AS rows FROM (",
+    "SELECT artist_name, CAST(count(*) AS BIGINT) AS est_rows FROM (",
+).rstrip() + "\nORDER BY est_rows DESC, artist_name LIMIT 20\n"
