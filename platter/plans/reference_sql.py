@@ -660,3 +660,11 @@ REFERENCE_SQL["approx_top_artists"] = REFERENCE_SQL["artist_tokens"].replace(
     "SELECT artist_name, CAST(count(*) AS BIGINT) AS rows FROM (",
     "SELECT artist_name, CAST(count(*) AS BIGINT) AS est_rows FROM (",
 ).rstrip() + "\nORDER BY est_rows DESC, artist_name LIMIT 20\n"
+
+# The registered hourly stream reads the table as one arrival batch, so no observation is late
+# and, at the end of input, every hour holding observations is reported.
+REFERENCE_SQL["stream_hourly_observations_watermarked"] = f"""
+WITH {OBS}
+SELECT date_trunc('hour', timezone('UTC', fetched_at)) AS window_start, CAST(count(*) AS BIGINT) AS observations
+FROM obs GROUP BY 1
+"""
