@@ -668,3 +668,30 @@ WITH {OBS}
 SELECT date_trunc('hour', timezone('UTC', fetched_at)) AS window_start, CAST(count(*) AS BIGINT) AS observations
 FROM obs GROUP BY 1
 """
+
+# Rows appended when the export is merged into the catalog built from track_rows: values are
+# compared as each dimension compares them, performers by their match key.
+REFERENCE_SQL["catalog_incremental_load"] = f"""
+WITH {CATALOG},
+{_EXPORT_PARSED},
+typed AS (SELECT file_name, record_no, fields[list_position(names, 'explicit')] AS raw_explicit,
+                 {", ".join(_export_value(c) for c in _RAW_ORDER)} FROM ex_good),
+kept AS (SELECT min((file_name, record_no)) AS pos, {DATA} FROM typed WHERE NOT ({_EXPORT_CLEAN_MISSING}) GROUP BY ALL),
+nf AS (SELECT * FROM kept WHERE track_id NOT IN (SELECT track_id FROM track)
+       QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY pos) = 1),
+g_add AS (SELECT DISTINCT track_genre FROM kept WHERE track_genre NOT IN (SELECT genre_name FROM genre)),
+a_add AS (SELECT DISTINCT album_name FROM nf WHERE album_name NOT IN (SELECT album_name FROM album)),
+np AS (SELECT track_id, album_name, unnest({_pieces('artists')}) AS piece FROM nf),
+ar_add AS (SELECT DISTINCT {_name_key('piece')} AS k FROM np
+           WHERE {_name_key('piece')} NOT IN (SELECT {_name_key('artist_name')} FROM artist)),
+at_add AS (SELECT DISTINCT {_name_key('piece')} AS k, track_id FROM np),
+old_aa AS (SELECT DISTINCT {_name_key('ar.artist_name')} AS k, al.album_name
+           FROM artist_album x JOIN artist ar USING (artist_id) JOIN album al USING (album_id)),
+aa_add AS (SELECT DISTINCT {_name_key('piece')} AS k, album_name FROM np EXCEPT SELECT k, album_name FROM old_aa)
+SELECT 'genre' AS table_name, CAST(count(*) AS BIGINT) AS rows_added FROM g_add
+UNION ALL SELECT 'album', count(*) FROM a_add
+UNION ALL SELECT 'artist', count(*) FROM ar_add
+UNION ALL SELECT 'track', count(*) FROM nf
+UNION ALL SELECT 'artist_track', count(*) FROM at_add
+UNION ALL SELECT 'artist_album', count(*) FROM aa_add
+"""
