@@ -1,9 +1,10 @@
-"""Connected components of a bipartite membership graph (members linked through shared groups).
+"""Connected components by hooking and pointer jumping.
 
-Labels propagate member -> group -> member as minimums, one pair of hash aggregates per round,
-so no pair of members is ever materialised; pointer jumping (a member adopts its label's label)
-shortens long chains. Each round's labels are checkpointed to the shared
-checkpoint folder (short lineage, survives executor loss); the loop ends when no label changes.
+In each round every node hooks onto its smallest neighbour, the resulting trees are flattened by
+pointer jumping, and each tree becomes one node of a smaller graph. Whole runs of a chain collapse
+per round, so the number of rounds grows with the logarithm of the graph, not with its longest
+path. Each round's tables are stored in the session's shared folder, which keeps plans short and
+survives the loss of an executor; the loop ends when no edge is left.
 """
 
 from __future__ import annotations
@@ -11,45 +12,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platter.session import checkpoint_root
+from platter.session import stored
 
 
-def membership_components(
-    members: DataFrame,
-    links: DataFrame,
-    member_col: str,
-    group_col: str,
-    max_rounds: int = 1000,
-) -> DataFrame:
+def connected_components(edges: DataFrame, left_col: str, right_col: str) -> DataFrame:
+    """``(node, component)`` for every node on an edge; component is the smallest node reachable.
+
+    Edges have no direction and may repeat; an edge from a node to itself only names the node, and
+    edges with a null end are ignored.
+    """
+    pairs = edges.select(F.col(left_col).alias("_a"), F.col(right_col).alias("_b")).dropna()
+    labels = pairs.select(F.explode(F.array("_a", "_b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    labels = stored(labels, "labels")
+    open_edges = _between(pairs)
+    while not open_edges.isEmpty():
+        parents = _flattened(_smallest_neighbour(open_edges))
+        labels = stored(_relabelled(labels, "component", parents), "labels")
+        open_edges = _between(_relabelled(_relabelled(open_edges, "_a", parents), "_b", parents))
+    return labels
+
+
+def _between(pairs: DataFrame) -> DataFrame:
+    """The distinct edges that join two different nodes."""
+    ordered = pairs.where("_a <> _b").select(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b"))
+    return stored(ordered.distinct(), "edges")
+
+
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """Each node that has a smaller neighbour, with the smallest one as its parent."""
+    return stored(edges.groupBy(F.col("_b").alias("_child")).agg(F.min("_a").alias("_parent")), "parents")
+
+
+def _flattened(parents: DataFrame) -> DataFrame:
+    """Point every node at the root of its tree, halving the depth each time."""
+    while True:
+        above = parents.select(F.col("_child").alias("_parent"), F.col("_parent").alias("_above"))
+        jumped = parents.join(above, "_parent", "left").select(
+            "_child", F.coalesce("_above", "_parent").alias("_parent"), F.col("_above").isNotNull().alias("_moved")
+        )
+        jumped = stored(jumped, "parents")
+        parents = jumped.drop("_moved")
+        if jumped.where("_moved").isEmpty():
+            return parents
+
+
+def _relabelled(df: DataFrame, col: str, parents: DataFrame) -> DataFrame:
+    joined = df.join(parents, df[col] == parents["_child"], "left")
+    return joined.withColumn(col, F.coalesce("_parent", col)).drop("_child", "_parent")
+
+
+def membership_components(members: DataFrame, links: DataFrame, member_col: str, group_col: str) -> DataFrame:
     """``(member, component_id, component_size)``; component_id is the smallest member id in it.
 
     ``members`` lists every member (isolated ones form a component alone); ``links`` holds
-    ``(member, group)`` pairs. Members are adjacent when they share a group.
+    ``(member, group)`` pairs. Members are adjacent when they share a group; each group adds one
+    edge per member, to its smallest member, never all pairs.
     """
-    checkpoint_root(members.sparkSession)
-    edges = links.select(member_col, group_col).distinct().checkpoint(eager=True)
-    labels = members.select(F.col(member_col), F.col(member_col).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, member_col).groupBy(group_col).agg(F.min("label").alias("_g"))
-        via_groups = edges.join(group_min, group_col).groupBy(member_col).agg(F.min("_g").alias("_m"))
-        stepped = labels.join(via_groups, member_col, "left").select(
-            member_col,
-            F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("_m"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        # Pointer jumping: a member takes its label's own label, so long chains collapse in
-        # about log(length) rounds instead of one round per link.
-        hop = labels.select(F.col(member_col).alias("_lbl"), F.col("label").alias("_hop"))
-        updated = stepped.join(hop, stepped["label"] == hop["_lbl"], "left").select(
-            member_col,
-            F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"),
-            (F.col("_changed") | (F.coalesce(F.col("_hop"), F.col("label")) < F.col("label"))).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
-    return labels.join(sizes, "label").select(
-        member_col, F.col("label").alias("component_id"), "component_size"
-    )
+    first = links.groupBy(group_col).agg(F.min(member_col).alias("_first"))
+    found = connected_components(links.join(first, group_col), member_col, "_first")
+    labels = members.select(member_col).join(found, F.col(member_col) == F.col("node"), "left")
+    labels = labels.select(member_col, F.coalesce("component", member_col).alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    return labels.join(sizes, "component_id").select(member_col, "component_id", "component_size")

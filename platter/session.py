@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +28,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's outputs, inside the session's shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the session's shared folder and read it back.
+
+    Later steps then start from files every executor can read, so losing an executor costs only
+    the running tasks, and Spark plans them from a plain table of known size.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
