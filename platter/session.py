@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +13,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The reliable checkpoint folder named by the session (``spark.checkpoint.dir``).
 
     Jobs cut lineage with ``DataFrame.checkpoint()`` into this shared folder; it must be
-    visible to every executor, so there is no machine-local fallback here.
+    visible to every executor. Only a session that runs on one machine may leave it unset and gets
+    a temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf_dir and re.match(r"local(\[|$)", sc.master):
+        conf_dir = tempfile.mkdtemp(prefix="run-")
     if not conf_dir:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     sc.setCheckpointDir(conf_dir)
