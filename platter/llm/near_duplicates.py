@@ -1,29 +1,24 @@
 """N-gram Jaccard join: documents whose sets of word shingles are nearly equal, and their groups.
 
 Two sets with a Jaccard similarity of at least ``t`` differ in few members, so under *any* order of
-all shingles they must share some among the first ones. Candidates have to pass this test under
-three orders before their texts are compared:
-
-1. by hash: the first members of both sets share at least ``_shared(n)``,
-2. by rarity among those: both sets' rarest ones share one (this is the join key),
-3. by hash from the other end.
-
-Equal sets are joined by a digest first. Within a key, documents are compared with one centre at a
-time as long as that finds links and comparing all of them would cost more than the index has rows;
-documents already in one group need no further comparison. Every remaining pair between different groups is then tested.
+all shingles they must share some among the first ones. Each set is therefore indexed under two
+orders, from both ends of the hash order, and within each by the rarest of the first members.
+Documents that share an index token, directly or through others of about their size, form a
+candidate group; only documents in the same group under both orders are compared. Groups are
+compared in blocks, each document's shingles being counted against a whole block at once, so that
+no pair is ever written. Equal sets are joined by a digest first.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from platter.llm.common import per_text, table
@@ -32,7 +27,7 @@ from platter.session import stored
 
 PERCENT = 90
 _SIGNATURE = pa.struct(
-    [("n_shingles", pa.int64()), ("digest", pa.binary()), ("low", pa.list_(pa.int64())), ("high", pa.list_(pa.int32()))]
+    [("n_shingles", pa.int64()), ("digest", pa.binary()), ("low", pa.list_(pa.int64())), ("high", pa.list_(pa.int64()))]
 )
 
 
@@ -65,7 +60,7 @@ def _least_overlap(n, percent: int):
 
 def _shared(n):
     """Members that two linked sets share at least among their first ones, for the smaller set's size n."""
-    return 1 + n // 40
+    return 1 + n // 80
 
 
 def _first(n, percent: int):
@@ -81,12 +76,12 @@ def signature(width: int, percent: int):
         n = len(hashes)
         if not n:
             return {"n_shingles": 0, "digest": None, "low": [], "high": []}
-        outer = n - _least_overlap(n, percent) + 1
+        first = _first(n, percent)
         return {
             "n_shingles": n,
             "digest": blake2b(hashes.tobytes(), digest_size=16).digest(),
-            "low": hashes[: _first(n, percent)],
-            "high": hashes[n - outer :].astype(np.int32),
+            "low": hashes[:first],
+            "high": hashes[-first:],
         }
 
     return per_text(sign, _SIGNATURE)
@@ -96,13 +91,13 @@ def _whole(column: Column) -> Column:
     return F.floor(column).cast("long")
 
 
-def _index(sets: DataFrame, percent: int) -> DataFrame:
+def _index(sets: DataFrame, first_col: str, percent: int) -> DataFrame:
     """``(token, id, n)``: for each set its rarest first members that occur in other sets too.
 
     Of the ``_first(n)`` members at least ``s`` are shared with any linked set, so one of those lies
     among the ``_first(n) - s + 1`` rarest. Members of one set only count but need no row.
     """
-    tokens = sets.select("id", "n", F.explode("low").alias("token"))
+    tokens = sets.select("id", "n", F.explode(first_col).alias("token"))
     frequency = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     by_set = Window.partitionBy("id")
     ranked = tokens.join(frequency, "token").select(
@@ -114,93 +109,92 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
     )
     n = F.col("n")
     least = _whole((n * percent + 99) / 100)
-    first = n - least + 1 + _whole(n / 40)
-    rarest = first - (1 + _whole(least / 40)) + 1
+    first = n - least + 1 + _whole(n / 80)
+    rarest = first - (1 + _whole(least / 80)) + 1
     return ranked.where(F.col("rank") + (first - F.col("common")) <= rarest).select("token", "id", "n")
 
 
-def _linked(texts_a: Column, texts_b: Column, width: int, percent: int) -> Column:
-    """Exact test on the words of two texts."""
-
-    def test(a: pa.Array, b: pa.Array) -> pa.Array:
-        members = lru_cache(maxsize=8)(lambda text: shingles(text, width))  # centres come up again and again
-
-        def one(x: str, y: str) -> bool:
-            both = len(members(x) & members(y))
-            return 100 * both >= percent * (len(members(x)) + len(members(y)) - both)
-
-        return pa.array([one(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.bool_())
-
-    return F.arrow_udf(test, T.BooleanType())(texts_a, texts_b)
+def _candidate_groups(sets: DataFrame, first_col: str, percent: int) -> DataFrame:
+    """``(zone, id, group)``: documents joined by index tokens, among documents of about one size.
 
-
-def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that share first members under the two hash orders and are really linked."""
-    signed = sets.select("id", "n", "low", "high")
-    side = lambda s: signed.select(*(F.col(c).alias(s if c == "id" else f"{c}_{s}") for c in signed.columns))
-    smaller = F.least("n_a", "n_b")
-    passed = (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(F.size(F.array_intersect("low_a", "low_b")) >= 1 + _whole(smaller / 40))
-        .where(F.arrays_overlap("high_a", "high_b"))
-        .select("a", "b")
+    Sizes fall into bands so that linked sets lie in one band or in neighbouring ones; zone ``z``
+    holds the bands ``z - 1`` and ``z``.
+    """
+    band = _whole(F.log("n") / float(np.log(100 / percent)))
+    rows = _index(sets, first_col, percent).select("token", "id", F.explode(F.array(band, band + 1)).alias("zone"))
+    rows = stored(rows.select("token", F.struct("zone", "id").alias("member")), "index")
+    leaders = rows.groupBy("token", "member.zone").agg(F.min("member").alias("leader"), F.count(F.lit(1)).alias("size"))
+    leaders = leaders.where("size > 1").select("token", "zone", "leader")
+    edges = rows.withColumn("zone", F.col("member.zone")).join(leaders, ["token", "zone"]).select("member", "leader").distinct()
+    return connected_components(edges, "member", "leader").select("node.zone", "node.id", F.col("component.id").alias("group"))
+
+
+def _links_in_block(width: int, percent: int):
+    """Function of one block of documents: an edge from each linked document to the first of its component."""
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = rows["id"].to_numpy()
+        sets = [_hashes(t, width) for t in rows["text"]]
+        sizes = np.array([len(x) for x in sets])
+        members, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        _, token, times = np.unique(members, return_inverse=True, return_counts=True)
+        in_two = times[token] > 1
+        _, token = np.unique(token[in_two], return_inverse=True)
+        owner = owner[in_two]
+        order = np.argsort(token, kind="stable")
+        token, owner = token[order], owner[order]
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, token[-1] + 1 if len(token) else 0, 2048):  # a bounded strip of tokens at a time
+            cut = slice(*np.searchsorted(token, [start, start + 2048]))
+            strip = np.zeros((len(sets), 2048), np.float32)
+            strip[owner[cut], token[cut] - start] = 1
+            both += strip @ strip.T
+        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        first = np.full(len(sets), -1)
+        for i in range(len(sets)):
+            reached = np.zeros(len(sets), bool)
+            reached[i] = first[i] < 0
+            front = reached
+            while front.any():
+                front = linked[front].any(axis=0) & ~reached
+                reached = reached | front
+            first[reached] = i
+        return pd.DataFrame({"a": ids[first], "b": ids})[first != np.arange(len(sets))]
+
+    return link
+
+
+def _set_groups(sets: DataFrame, texts: DataFrame, width: int, percent: int, block: int) -> DataFrame:
+    """``(node, component)`` of the different sets that have a link."""
+    low = _candidate_groups(sets, "low", percent)
+    high = _candidate_groups(sets, "high", percent).withColumnRenamed("group", "other")
+    members = stored(low.join(high, ["zone", "id"]), "candidates")
+    key = ["zone", "group", "other"]
+    sizes = members.groupBy(*key).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    # A group of several blocks is compared block by block: each document goes to every pair of
+    # blocks that its own is part of.
+    blocks = F.ceil(F.col("size") / block).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = (
+        members.join(sizes, key)
+        .withColumn("blocks", blocks)
+        .select("id", *key, own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+        .select("id", F.xxhash64(*key, F.least("own", "with"), F.greatest("own", "with")).alias("work"))
     )
-    passed = stored(passed, "candidates")
-    wanted = passed.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    known = texts.join(wanted, "id", "left_semi")
-    both = passed.join(known.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        known.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"
+    compared = dealt.join(texts, "id").groupBy("work").applyInPandas(
+        _links_in_block(width, percent), texts.select(F.col("id").alias("a"), F.col("id").alias("b")).schema
     )
-    return stored(both.where(_linked(F.col("text_a"), F.col("text_b"), width, percent)).select("a", "b"), "links")
-
-
-def _set_groups(sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(node, component)`` of the different sets that have a link."""
-    index = stored(_index(sets, percent), "index")
-    rows = index.count()
-    fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    links, groups, turn, fruitless = None, None, 0, False
-    while True:
-        if groups is None:
-            grouped = index.withColumn("group", F.col("id"))
-        else:
-            grouped = index.join(groups, F.col("id") == F.col("node"), "left").select(
-                *index.columns, F.coalesce("component", "id").alias("group")
-            )
-        # Keys whose documents all lie in one group have nothing left to find.
-        centre = F.min(F.struct(F.xxhash64(F.lit(turn), "id").alias("draw"), "id", "n", "group")).alias("centre")
-        keys = grouped.groupBy("token").agg(
-            centre, F.min("group").alias("g0"), F.max("group").alias("g1"), F.count(F.lit(1)).alias("size")
-        )
-        keys = stored(keys.where("g0 <> g1").select("token", "centre", "size"), "open-keys")
-        all_pairs = keys.agg(F.sum(F.col("size") * (F.col("size") - 1) / 2)).first()[0] or 0
-        last = all_pairs <= 4 * rows or fruitless
-        if last:
-            members = grouped.join(keys.select("token"), "token")
-            other = members.select("token", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "group")))
-            pairs = members.join(other, "token").where((F.col("id") < F.col("id_b")) & (F.col("group") != F.col("group_b")))
-            pairs = pairs.where(fits(F.col("n"), F.col("n_b"))).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
-        else:
-            members = grouped.join(keys, "token").where(F.col("group") != F.col("centre.group"))
-            pairs = members.where(fits(F.col("n"), F.col("centre.n"))).select(
-                F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")
-            )
-        found = _verified(pairs.distinct(), sets, texts, width, percent)
-        links = found if links is None else links.union(found)
-        groups = connected_components(links, "a", "b")
-        if last:
-            return groups
-        turn, fruitless = turn + 1, found.isEmpty()
+    return connected_components(stored(compared, "links"), "a", "b")
 
 
 def near_duplicate_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = PERCENT
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = PERCENT, block: int = 1000
 ) -> DataFrame:
     """``(id, n_shingles, component_id)``: set size and the smallest id reachable over links.
 
     Texts link when their shingle sets have a Jaccard similarity of at least ``percent`` / 100.
-    Null and wordless texts have no set and stand alone. Ids must be unique and not null.
+    Null and wordless texts have no set and stand alone. Ids must be unique and not null. At most
+    about ``2 * block`` documents are compared in one task at a time.
     """
     sign = signature(width, percent)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -212,7 +206,7 @@ def near_duplicate_groups(
         .select("digest", "s.*"),
         "sets",
     )
-    groups = _set_groups(sets, texts, width, percent)
+    groups = _set_groups(sets, texts, width, percent, block)
     named = sets.select("digest", "id").join(groups, F.col("id") == F.col("node"), "left")
     named = named.select("digest", F.coalesce("component", "id").alias("component"))
     return signed.select("id", "n_shingles", "digest").join(named, "digest", "left").select(
