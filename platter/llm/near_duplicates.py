@@ -129,6 +129,11 @@ def _candidate_groups(sets: DataFrame, first_col: str, percent: int) -> DataFram
     return connected_components(edges, "member", "leader").select("node.zone", "node.id", F.col("component.id").alias("group"))
 
 
+def _enough(both: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes that share so many members are linked."""
+    return 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+
+
 def _links_in_block(width: int, percent: int):
     """Function of one block of documents: an edge from each linked document to the first of its component."""
 
@@ -138,18 +143,30 @@ def _links_in_block(width: int, percent: int):
         sizes = np.array([len(x) for x in sets])
         members, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
         _, token, times = np.unique(members, return_inverse=True, return_counts=True)
-        in_two = times[token] > 1
-        _, token = np.unique(token[in_two], return_inverse=True)
-        owner = owner[in_two]
+        shared = times[token] > 1
+        _, token = np.unique(token[shared], return_inverse=True)  # in hash order, so every strip is a fair sample
+        owner = owner[shared]
         order = np.argsort(token, kind="stable")
         token, owner = token[order], owner[order]
-        both = np.zeros((len(sets), len(sets)), np.float32)
-        for start in range(0, token[-1] + 1 if len(token) else 0, 2048):  # a bounded strip of tokens at a time
-            cut = slice(*np.searchsorted(token, [start, start + 2048]))
-            strip = np.zeros((len(sets), 2048), np.float32)
+        alive = np.arange(len(sets))
+        both, left = np.zeros((len(sets),) * 2, np.float32), np.bincount(owner, minlength=len(sets)).astype(np.float32)
+        for start in range(0, token[-1] + 1 if len(token) else 0, 1024):  # a bounded strip of tokens at a time
+            cut = slice(*np.searchsorted(token, [start, start + 1024]))
+            strip = np.zeros((len(sets), 1024), np.float32)
             strip[owner[cut], token[cut] - start] = 1
+            strip = strip[alive]
             both += strip @ strip.T
-        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+            left -= strip.sum(axis=1)
+            # Documents that can no longer reach the limit with any other, whatever is left, are done.
+            may = _enough(both + np.minimum(left[:, None], left[None, :]), sizes[alive], percent)
+            np.fill_diagonal(may, False)
+            open_rows = may.any(axis=1)
+            if not open_rows.any():
+                return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+            if open_rows.mean() < 0.9:
+                alive, both, left = alive[open_rows], both[np.ix_(open_rows, open_rows)], left[open_rows]
+        linked = _enough(both, sizes[alive], percent)
+        ids, sets = ids[alive], alive
         first = np.full(len(sets), -1)
         for i in range(len(sets)):
             reached = np.zeros(len(sets), bool)
