@@ -26,7 +26,7 @@ from platter.plans.catalog import (
     first_rows,
 )
 from platter.session import new_work_dir
-from platter.sources.catalog_store import append_rows, read_stored
+from platter.sources.catalog_store import append_rows, is_stored, read_stored
 from platter.sources.export_records import (
     TARGET_COLUMNS,
     parsed_records,
@@ -114,14 +114,16 @@ def _with_order(cleaned_export: DataFrame) -> DataFrame:
 def catalog_incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge a newer export into a stored catalog; new values get continuing ids, known tracks stay.
 
-    Every table is only appended to. Candidate rows are anti-joined with what is stored, so a
-    rerun with the same files appends nothing.
+    The catalog is built once per folder and then only appended to. Candidate rows are anti-joined
+    with what is stored, so a rerun with the same files appends nothing.
     """
     out_dir = out_dir or new_work_dir(spark, "incremental")
     tables = {n: f"{out_dir}/{n}" for n in CATALOG_TABLES}
-    base = build_catalog(cleaned_rows(spark, data_dir))
-    for n, df in base.tables().items():
-        df.write.mode("overwrite").parquet(tables[n])
+    if not is_stored(spark, f"{out_dir}/_base"):
+        base = build_catalog(cleaned_rows(spark, data_dir))
+        for n, df in base.tables().items():
+            df.write.mode("overwrite").parquet(tables[n])
+        spark.range(1).write.mode("overwrite").parquet(f"{out_dir}/_base")  # all six tables are complete
     return merge_export(spark, export_text(spark, data_dir), tables)
 
 
@@ -158,10 +160,9 @@ def merge_export(spark: SparkSession, export: DataFrame, tables: dict[str, str])
     all_albums = stored["album"].unionByName(album_add)
     all_artists = stored["artist"].unionByName(artist_add)
     track_add = fact_track(new_firsts, all_genres, all_albums).select(*TRACK_COLUMNS).checkpoint(eager=True)
-    at_add = bridge_artist_track(new_firsts, all_artists).join(
-        stored["artist_track"], ["artist_id", "track_id"], "left_anti"
-    ).checkpoint(eager=True)
-    aa_add = bridge_artist_album(at_add, track_add).join(
+    credits = bridge_artist_track(new_firsts, all_artists).checkpoint(eager=True)
+    at_add = credits.join(stored["artist_track"], ["artist_id", "track_id"], "left_anti").checkpoint(eager=True)
+    aa_add = bridge_artist_album(credits, track_add).join(
         stored["artist_album"], ["artist_id", "album_id"], "left_anti"
     ).checkpoint(eager=True)
 
@@ -169,9 +170,9 @@ def merge_export(spark: SparkSession, export: DataFrame, tables: dict[str, str])
         "genre": genre_add, "album": album_add, "artist": artist_add,
         "track": track_add, "artist_track": at_add, "artist_album": aa_add,
     }
-    counts = []
-    for n in CATALOG_TABLES:
-        df = added[n]
-        counts.append((n, df.count()))
-        append_rows(df, tables[n])
+    counts = [(n, added[n].count()) for n in CATALOG_TABLES]
+    # Tracks go last: a track counts as known once it is stored, so after a stop a rerun still sees
+    # as new every track whose links may be missing, and adds only what is not there yet.
+    for n in sorted(CATALOG_TABLES, key=lambda n: n == "track"):
+        append_rows(added[n], tables[n])
     return spark.createDataFrame(counts, "table_name string, rows_added bigint")

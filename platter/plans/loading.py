@@ -174,7 +174,7 @@ def load_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return _counts(stored)
 
 
-def catalog_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, db: str = "track_catalog") -> DataFrame:
+def catalog_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, db: str = "main_catalog") -> DataFrame:
     """Raw export to stored catalog: clean, split, write main and holdout, load the main set."""
     out_dir = out_dir or new_work_dir(spark, "refresh")
     raw = track_rows(spark, data_dir)

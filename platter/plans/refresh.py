@@ -18,13 +18,16 @@ from platter.operators.keys import dense_ids
 from platter.operators.profile import top_k_by_count
 from platter.plans.catalog import TITLE_LIMIT, catalog_of, cleaned_rows, dim_artist, first_rows
 from platter.session import new_work_dir
-from platter.sources.catalog_store import append_rows, read_stored
-from platter.sources.progress import read_progress, write_progress
+from platter.sources.catalog_store import append_rows, is_stored, read_stored
+from platter.sources.progress import last_progress, record_progress
 from platter.sources.tables import track_refresh
+from platter.streaming.versioned import current_rows, write_changes
 
 AS_OF = dt.datetime(2026, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 MERGED_FIELDS = ("track_name", "popularity", "explicit")
 STATE_COLUMNS = ("track_id", "track_name", "popularity", "explicit", "last_fetched_at")
+# Arrival time and id of the last observation applied.
+PROGRESS_SCHEMA = StructType([StructField("upper_bound", TimestampType(), True), StructField("refresh_id", LongType(), True)])
 
 
 def distinct_observations(refresh: DataFrame) -> DataFrame:
@@ -86,15 +89,24 @@ def merged_tracks(track: DataFrame, refresh: DataFrame) -> DataFrame:
 
 
 def upsert_track_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge observations into the stored track table: update, insert new tracks, delete removed ones."""
+    """Merge observations into the stored track table: update, insert new tracks, delete removed ones.
+
+    The first call in a folder starts from the catalog, every later one from the table that the last
+    one left. Each writes a new version and then records it, so a stop leaves the last one in force.
+    """
     out_dir = out_dir or new_work_dir(spark, "upsert")
-    table = f"{out_dir}/track"
-    start = catalog_of(spark, data_dir).track.select("track_id", *MERGED_FIELDS)
-    start.write.mode("overwrite").parquet(table)
-    stored = read_stored(spark, table)
-    merged = merged_tracks(stored, track_refresh(spark, data_dir)).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table)
-    return read_stored(spark, table)
+    progress = last_progress(spark, f"{out_dir}/_progress")
+    version = progress["step"] + 1 if progress else 0
+    if progress:
+        start = read_stored(spark, f"{out_dir}/track/version={progress['step']}")
+    else:
+        start = catalog_of(spark, data_dir).track.select(*STATE_COLUMNS[:-1], F.lit(None).cast("timestamp").alias("last_fetched_at"))
+    earlier = start.select(F.col("track_id").alias("_id"), F.col("last_fetched_at").alias("_seen"))
+    merged = merged_tracks(start, track_refresh(spark, data_dir)).join(earlier, F.col("track_id") == F.col("_id"), "left")
+    merged = merged.withColumn("last_fetched_at", F.greatest("last_fetched_at", "_seen")).select(*STATE_COLUMNS)
+    merged.write.mode("overwrite").parquet(f"{out_dir}/track/version={version}")
+    record_progress(spark, f"{out_dir}/_progress", version, {"upper_bound": None, "refresh_id": None}, PROGRESS_SCHEMA)
+    return read_stored(spark, f"{out_dir}/track/version={version}")
 
 
 def track_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -161,10 +173,14 @@ def new_artist_rows(existing: DataFrame, refresh: DataFrame) -> DataFrame:
 
 
 def append_new_artists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append performers first seen in observations to the stored artist table; return the appended rows."""
+    """Append performers first seen in observations to the stored artist table; return the appended rows.
+
+    The table is built from the catalog once per folder; later calls only append to it.
+    """
     out_dir = out_dir or new_work_dir(spark, "artists")
     table = f"{out_dir}/artist"
-    dim_artist(first_rows(cleaned_rows(spark, data_dir))).write.mode("overwrite").parquet(table)
+    if not is_stored(spark, table):
+        dim_artist(first_rows(cleaned_rows(spark, data_dir))).write.mode("overwrite").parquet(table)
     added = new_artist_rows(read_stored(spark, table), track_refresh(spark, data_dir)).checkpoint(eager=True)
     append_rows(added, table)
     return added
@@ -173,16 +189,6 @@ def append_new_artists(spark: SparkSession, data_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------------------------------------
 # Batch load with restart
 
-PROGRESS_SCHEMA = StructType(
-    [StructField("batch", LongType(), False), StructField("upper_bound", TimestampType(), True)]
-)
-STATE_SCHEMA_COLUMNS = (
-    "track_id", "last_fetched_at",
-    "track_name", "track_name_ver", "popularity", "popularity_ver",
-    "explicit", "explicit_ver", "status", "status_ver",
-)
-
-
 def arrival_batches(refresh: DataFrame, period_hours: int) -> DataFrame:
     """Number arrival batches by ``ingested_at`` period (batch 0 starts at the first arrival)."""
     micros = F.unix_micros(F.col("ingested_at"))
@@ -198,42 +204,37 @@ def resume_refresh_load(
 ) -> DataFrame:
     """Merge observations into the stored track table batch by batch, resuming from recorded progress.
 
-    State per track keeps each field's version ``(fetched_at, refresh_id)``, so a late
-    observation never overrides a newer one and a batch applied twice changes nothing. After
-    each batch the state is written to a new version folder and then the progress record
-    points at it; a stop between the two just replays that batch. ``stop_after`` ends the run
-    after that many batches (to exercise restarts).
+    A batch holds what arrived in one period after the last observation applied, in the order
+    ``(ingested_at, refresh_id)``, so observations added to a period already loaded are found too.
+    State per track keeps each field's version ``(fetched_at, refresh_id)``: a late observation
+    never overrides a newer one, and a batch applied twice changes nothing. A batch writes the
+    states it changed and then its progress; a stop between the two replays that batch.
+    ``stop_after`` ends the run after that many batches.
     """
     out_dir = out_dir or new_work_dir(spark, "resume")
-    start = catalog_of(spark, data_dir).track.select("track_id", *MERGED_FIELDS)
-    start_path = f"{out_dir}/start"
-    progress_path = f"{out_dir}/_progress"
-    progress = read_progress(spark, progress_path, PROGRESS_SCHEMA)
-    if progress is None:
-        start.write.mode("overwrite").parquet(start_path)
-    batches = arrival_batches(track_refresh(spark, data_dir), period_hours)
-    ids = sorted(r["_batch"] for r in batches.select("_batch").distinct().collect())
-    done = progress["batch"] if progress else None
-    state_path = f"{out_dir}/state/batch={done}" if done is not None else None
-    applied = 0
-    for b in ids:
-        if done is not None and b <= done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        batch_state = observation_state(distinct_observations(batches.where(F.col("_batch") == b).drop("_batch")))
-        if state_path is None:
-            new_state = batch_state
-        else:
-            new_state = combine_states(read_stored(spark, state_path), batch_state)
-        target = f"{out_dir}/state/batch={b}"
-        new_state.select(*STATE_SCHEMA_COLUMNS).write.mode("overwrite").parquet(target)
-        write_progress(spark, progress_path, {"batch": b, "upper_bound": None}, PROGRESS_SCHEMA)
-        state_path = target
-        applied += 1
-    stored_start = read_stored(spark, start_path)
-    if state_path is None:
-        return apply_state(stored_start, observation_state(distinct_observations(batches.limit(0).drop("_batch"))))
-    result = apply_state(stored_start, read_stored(spark, state_path))
+    start_path, state_root, progress_root = f"{out_dir}/start", f"{out_dir}/state", f"{out_dir}/_progress"
+    if not is_stored(spark, start_path):
+        catalog_of(spark, data_dir).track.select("track_id", *MERGED_FIELDS).write.mode("overwrite").parquet(start_path)
+    arrivals = track_refresh(spark, data_dir)
+    done = last_progress(spark, progress_root)
+    if done:
+        at, last_id = F.lit(done["upper_bound"]), F.lit(done["refresh_id"])
+        arrivals = arrivals.where((F.col("ingested_at") >= at) & ((F.col("ingested_at") > at) | (F.col("refresh_id") > last_id)))
+    batches = arrival_batches(arrivals, period_hours)
+    periods = sorted(r["_batch"] for r in batches.select("_batch").distinct().collect())
+    first_step = done["step"] + 1 if done else 0
+    for step, period in enumerate(periods[:stop_after], first_step):
+        batch = batches.where(F.col("_batch") == period).drop("_batch")
+        changes = observation_state(distinct_observations(batch))
+        before = current_rows(spark, state_root, ["track_id"])
+        if before is not None:
+            changes = combine_states(before.join(changes.select("track_id"), "track_id", "left_semi"), changes)
+        write_changes(changes.checkpoint(), state_root, step)
+        last = batch.select(F.max(F.struct(F.col("ingested_at").alias("upper_bound"), "refresh_id")).alias("m")).first()["m"]
+        record_progress(spark, progress_root, step, last.asDict(), PROGRESS_SCHEMA)
+    state = current_rows(spark, state_root, ["track_id"])
+    if state is None:
+        state = observation_state(distinct_observations(arrivals.limit(0)))
+    result = apply_state(read_stored(spark, start_path), state)
     result.write.mode("overwrite").parquet(f"{out_dir}/track")
     return read_stored(spark, f"{out_dir}/track")

@@ -36,6 +36,15 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a finished table lies at ``path``."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def list_tables(spark: SparkSession, db: str) -> list[str]:
     """Names of the stored (non-temporary) tables of a namespace."""
     return [r["tableName"] for r in spark.sql(f"SHOW TABLES IN `{db}`").collect() if not r["isTemporary"]]

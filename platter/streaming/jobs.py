@@ -14,6 +14,7 @@ from platter.plans.catalog import catalog_of
 from platter.session import new_work_dir
 from platter.sources.tables import TRACK_REFRESH_SCHEMA
 from platter.streaming import observations as obs
+from platter.streaming.versioned import current_rows
 
 
 def _deduped(spark: SparkSession, data_dir: str, work: str, max_files: int | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def stream_latest_track_state(spark: SparkSession, data_dir: str, work: str | No
     work = work or new_work_dir(spark, "stream-latest")
     raw = obs.observation_stream(spark, data_dir, "track_refresh.parquet*")
     obs.latest_track_state(raw, f"{work}/latest", f"{work}/_chk/latest")
-    return obs.read_table(spark, f"{work}/latest").select(
+    return current_rows(spark, f"{work}/latest", ["track_id"]).select(
         "track_id", "refresh_id", "fetched_at", "popularity", "track_name", "explicit", "status"
     )
 
@@ -45,7 +46,7 @@ def stream_removed_tracks(spark: SparkSession, data_dir: str, work: str | None =
     work = work or new_work_dir(spark, "stream-removed")
     raw = obs.observation_stream(spark, data_dir, "track_refresh.parquet*")
     obs.removed_tracks_state(raw, f"{work}/status", f"{work}/_chk/status")
-    state = obs.read_table(spark, f"{work}/status")
+    state = current_rows(spark, f"{work}/status", ["track_id"])
     return state.where(F.col("status") == "removed").select("track_id", F.col("fetched_at").alias("removed_at"))
 
 
@@ -56,7 +57,7 @@ def stream_new_tracks(spark: SparkSession, data_dir: str, work: str | None = Non
     tracks.write.mode("overwrite").parquet(f"{work}/catalog_tracks")
     deduped = _deduped(spark, data_dir, work)
     obs.new_tracks_state(deduped, spark.read.parquet(f"{work}/catalog_tracks"), f"{work}/new", f"{work}/_chk/new")
-    return obs.read_table(spark, f"{work}/new").select("track_id", "first_fetched_at", "observations", "track_name")
+    return current_rows(spark, f"{work}/new", ["track_id"]).select("track_id", "first_fetched_at", "observations", "track_name")
 
 
 def stream_daily_genre_popularity(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def stream_daily_genre_popularity(spark: SparkSession, data_dir: str, work: str
     genres.write.mode("overwrite").parquet(f"{work}/track_genres")
     deduped = _deduped(spark, data_dir, work)
     obs.daily_genre_popularity(deduped, spark.read.parquet(f"{work}/track_genres"), f"{work}/daily", f"{work}/_chk/daily")
-    return obs.read_table(spark, f"{work}/daily")
+    return current_rows(spark, f"{work}/daily", ["genre_name", "window_start"])
 
 
 def stream_hourly_observations_watermarked(

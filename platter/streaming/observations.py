@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platter.sources.tables import TRACK_REFRESH_SCHEMA
-from platter.streaming.versioned import commit_batch, current_version, replace_keys
+from platter.streaming.versioned import write_changes
 
 # How long a redelivery may trail its original by arrival; kept state covers a day more.
 REDELIVERY_WINDOW = "3 days"
@@ -45,11 +45,9 @@ def dedup_deliveries(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     _run(deduped.writeStream.format("parquet").outputMode("append").option("path", out_path).option("checkpointLocation", checkpoint))
 
 
-def _upsert_stream(aggregated: DataFrame, root: str, checkpoint: str, keys: list[str]) -> None:
-    merge = replace_keys(keys)
-
+def _upsert_stream(aggregated: DataFrame, root: str, checkpoint: str) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.sparkSession, root, batch_id, batch, merge)
+        write_changes(batch, root, batch_id)
 
     _run(aggregated.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint))
 
@@ -61,7 +59,7 @@ def latest_track_state(stream: DataFrame, root: str, checkpoint: str) -> None:
             F.struct("refresh_id", "fetched_at", "popularity", "track_name", "explicit", "status"), _version()
         ).alias("s")
     )
-    _upsert_stream(latest.select("track_id", "s.*"), root, checkpoint, ["track_id"])
+    _upsert_stream(latest.select("track_id", "s.*"), root, checkpoint)
 
 
 def removed_tracks_state(stream: DataFrame, root: str, checkpoint: str) -> None:
@@ -70,7 +68,7 @@ def removed_tracks_state(stream: DataFrame, root: str, checkpoint: str) -> None:
     latest = stream.groupBy("track_id").agg(
         F.max_by(F.struct("status", "fetched_at"), with_status).alias("s")
     )
-    _upsert_stream(latest.select("track_id", "s.status", "s.fetched_at"), root, checkpoint, ["track_id"])
+    _upsert_stream(latest.select("track_id", "s.status", "s.fetched_at"), root, checkpoint)
 
 
 def new_tracks_state(deduped: DataFrame, catalog_tracks: DataFrame, root: str, checkpoint: str) -> None:
@@ -83,7 +81,7 @@ def new_tracks_state(deduped: DataFrame, catalog_tracks: DataFrame, root: str, c
         F.count(F.lit(1)).cast("long").alias("observations"),
         F.max_by("track_name", titled).alias("track_name"),
     )
-    _upsert_stream(per, root, checkpoint, ["track_id"])
+    _upsert_stream(per, root, checkpoint)
 
 
 def daily_genre_popularity(deduped: DataFrame, track_genres: DataFrame, root: str, checkpoint: str) -> None:
@@ -96,7 +94,6 @@ def daily_genre_popularity(deduped: DataFrame, track_genres: DataFrame, root: st
         per.select("genre_name", F.col("w.start").alias("window_start"), "observations", "mean_popularity"),
         root,
         checkpoint,
-        ["genre_name", "window_start"],
     )
 
 
@@ -107,7 +104,3 @@ def hourly_observations(deduped: DataFrame, out_path: str, checkpoint: str) -> N
     )
     out = per.select(F.col("w.start").alias("window_start"), "observations")
     _run(out.writeStream.format("parquet").outputMode("append").option("path", out_path).option("checkpointLocation", checkpoint))
-
-
-def read_table(spark: SparkSession, root: str) -> DataFrame | None:
-    return current_version(spark, root)

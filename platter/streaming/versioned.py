@@ -1,58 +1,30 @@
 """Keyed tables updated from ``foreachBatch``, exactly once across restarts.
 
-Micro-batch ``N`` writes a complete new version ``v=N`` from the previous version and its
-updates, then records a pointer ``(version=N, previous=P)``. If the query stops after the
-write but before Spark commits the batch, Spark replays batch ``N``; the pointer shows that
-``N`` was already built from ``P``, so the replay rebuilds ``v=N`` from ``P`` again and the
-result is the same as one uninterrupted run. Readers only follow the pointer.
+Micro-batch ``N`` writes only its own changes, to the folder ``batch=N``. Nothing written by an
+earlier batch is touched, so a stop at any moment loses nothing: Spark replays the batch it had
+not committed, which writes the same folder again. Readers take each key's newest row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
 
-from platter.sources.progress import read_progress, write_progress
 
-POINTER_SCHEMA = StructType([StructField("version", LongType(), False), StructField("previous", LongType(), True)])
+def write_changes(changes: DataFrame, root: str, batch_id: int) -> None:
+    """Store the rows that a batch adds or replaces; repeating a batch replaces its own rows only."""
+    changes.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
-def current_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed version of the table, or None before the first batch."""
-    ptr = read_progress(spark, f"{root}/_pointer", POINTER_SCHEMA)
-    if ptr is None:
+def current_rows(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame | None:
+    """The newest row of every key, or None before the first batch."""
+    try:
+        rows = spark.read.parquet(root)
+    except AnalysisException:
         return None
-    return spark.read.parquet(f"{root}/v={ptr['version']}")
-
-
-def commit_batch(
-    spark: SparkSession,
-    root: str,
-    batch_id: int,
-    updates: DataFrame,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> None:
-    """Build version ``batch_id`` = merge(previous version, updates) and move the pointer to it."""
-    ptr = read_progress(spark, f"{root}/_pointer", POINTER_SCHEMA)
-    if ptr is None:
-        base_version = None
-    elif ptr["version"] == batch_id:
-        base_version = ptr["previous"]
-    else:
-        base_version = ptr["version"]
-    base = spark.read.parquet(f"{root}/v={base_version}") if base_version is not None else None
-    merge(base, updates).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-    write_progress(spark, f"{root}/_pointer", {"version": batch_id, "previous": base_version}, POINTER_SCHEMA)
-
-
-def replace_keys(keys: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge rule for aggregates emitted in update mode: an updated key replaces its old row."""
-
-    def merge(base: DataFrame | None, updates: DataFrame) -> DataFrame:
-        if base is None:
-            return updates
-        return base.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-
-    return merge
+    rest = [c for c in rows.columns if c not in (*keys, "batch")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("_row"))
+    return newest.select(*keys, "_row.*")
