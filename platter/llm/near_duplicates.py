@@ -114,13 +114,17 @@ def _index(sets: DataFrame, first_col: str, percent: int) -> DataFrame:
     return ranked.where(F.col("rank") + (first - F.col("common")) <= rarest).select("token", "id", "n")
 
 
+def _band(percent: int) -> Column:
+    """Size class of a set of ``n``; linked sets lie in one class or in neighbouring ones."""
+    return _whole(F.log("n") / float(np.log(100 / percent)))
+
+
 def _candidate_groups(sets: DataFrame, first_col: str, percent: int) -> DataFrame:
     """``(zone, id, group)``: documents joined by index tokens, among documents of about one size.
 
-    Sizes fall into bands so that linked sets lie in one band or in neighbouring ones; zone ``z``
-    holds the bands ``z - 1`` and ``z``.
+    Zone ``z`` holds the sets of size bands ``z - 1`` and ``z``.
     """
-    band = _whole(F.log("n") / float(np.log(100 / percent)))
+    band = _band(percent)
     rows = _index(sets, first_col, percent).select("token", "id", F.explode(F.array(band, band + 1)).alias("zone"))
     rows = stored(rows.select("token", F.struct("zone", "id").alias("member")), "index")
     leaders = rows.groupBy("token", "member.zone").agg(F.min("member").alias("leader"), F.count(F.lit(1)).alias("size"))
@@ -187,7 +191,10 @@ def _set_groups(sets: DataFrame, texts: DataFrame, width: int, percent: int, blo
     high = _candidate_groups(sets, "high", percent).withColumnRenamed("group", "other")
     members = stored(low.join(high, ["zone", "id"]), "candidates")
     key = ["zone", "group", "other"]
-    sizes = members.groupBy(*key).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    # A group of the lower band alone is compared in that band's own zone.
+    upper = F.max(F.col("band") == F.col("zone"))
+    banded = members.join(sets.select("id", _band(percent).alias("band")), "id")
+    sizes = banded.groupBy(*key).agg(F.count(F.lit(1)).alias("size"), upper.alias("upper")).where("size > 1 and upper").drop("upper")
     # A group of several blocks is compared block by block: each document goes to every pair of
     # blocks that its own is part of.
     blocks = F.ceil(F.col("size") / block).cast("int")
