@@ -1,8 +1,9 @@
 """N-gram Jaccard join: documents whose sets of word shingles are nearly equal, and their groups.
 
 Two sets with a Jaccard similarity of at least ``t`` differ in few members, so under *any* order of
-all shingles they must share some among the first ones. Each set is therefore indexed under two
-orders, from both ends of the hash order, and within each by the rarest of the first members.
+all shingles they must share most of the first ones. Each set is therefore indexed by the rarest of
+its first members, and a set whose first members are mostly its own needs no index at all. This is
+done under two orders, from both ends of the hash order, the second for those left by the first.
 Documents that share an index token, directly or through others of about their size, form a
 candidate group; only documents in the same group under both orders are compared. Groups are
 compared in blocks, each document's shingles being counted against a whole block at once, so that
@@ -26,9 +27,10 @@ from platter.operators.graph import connected_components
 from platter.session import stored
 
 PERCENT = 90
-_SIGNATURE = pa.struct(
-    [("n_shingles", pa.int64()), ("digest", pa.binary()), ("low", pa.list_(pa.int64())), ("high", pa.list_(pa.int64()))]
-)
+#: One in so many members of a set must be shared within its first ones. Fewer make the first part
+#: longer and the filter stricter: a shared passage alone then makes no candidates.
+_SPARE = 8
+_SIGNATURE = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("low", pa.list_(pa.int64()))])
 
 
 def shingles(text: str | None, width: int = 3) -> set[tuple[bytes, ...]]:
@@ -53,36 +55,20 @@ def _hashes(text: str | None, width: int) -> np.ndarray:
     return np.unique(mixed.view(np.int64))
 
 
-def _least_overlap(n, percent: int):
-    """Fewest members that a set of ``n`` shares with any set it is linked to, which has no fewer members."""
-    return -(-percent * n // 100)
-
-
-def _shared(n):
-    """Members that two linked sets share at least among their first ones, for the smaller set's size n."""
-    return 1 + n // 80
-
-
 def _first(n, percent: int):
-    """How many first members of a set of ``n`` make up that part."""
-    return n - _least_overlap(n, percent) + _shared(n)
+    """How many first members of a set of ``n``, under any order, hold ``1 + n // _SPARE`` of what a linked set shares."""
+    return n - -(-percent * n // 100) + 1 + n // _SPARE
 
 
 def signature(width: int, percent: int):
-    """Column function: set size, digest of the set, and its first members from both ends of the hash order."""
+    """Column function: set size, digest of the set, and its first members in hash order."""
 
     def sign(text: str | None) -> dict:
         hashes = _hashes(text, width)
         n = len(hashes)
         if not n:
-            return {"n_shingles": 0, "digest": None, "low": [], "high": []}
-        first = _first(n, percent)
-        return {
-            "n_shingles": n,
-            "digest": blake2b(hashes.tobytes(), digest_size=16).digest(),
-            "low": hashes[:first],
-            "high": hashes[-first:],
-        }
+            return {"n_shingles": 0, "digest": None, "low": []}
+        return {"n_shingles": n, "digest": blake2b(hashes.tobytes(), digest_size=16).digest(), "low": hashes[: _first(n, percent)]}
 
     return per_text(sign, _SIGNATURE)
 
@@ -91,13 +77,13 @@ def _whole(column: Column) -> Column:
     return F.floor(column).cast("long")
 
 
-def _index(sets: DataFrame, first_col: str, percent: int) -> DataFrame:
+def _index(sets: DataFrame, percent: int) -> DataFrame:
     """``(token, id, n)``: for each set its rarest first members that occur in other sets too.
 
-    Of the ``_first(n)`` members at least ``s`` are shared with any linked set, so one of those lies
-    among the ``_first(n) - s + 1`` rarest. Members of one set only count but need no row.
+    Of the ``first`` members at least ``s`` are shared with any linked set, so one of those lies
+    among the ``first - s + 1`` rarest. Members of one set only count but need no row.
     """
-    tokens = sets.select("id", "n", F.explode(first_col).alias("token"))
+    tokens = sets.select("id", "n", F.explode("first").alias("token"))
     frequency = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     by_set = Window.partitionBy("id")
     ranked = tokens.join(frequency, "token").select(
@@ -108,9 +94,9 @@ def _index(sets: DataFrame, first_col: str, percent: int) -> DataFrame:
         F.count(F.lit(1)).over(by_set).alias("common"),
     )
     n = F.col("n")
-    least = _whole((n * percent + 99) / 100)
-    first = n - least + 1 + _whole(n / 80)
-    rarest = first - (1 + _whole(least / 80)) + 1
+    least = _whole((n * percent + 99) / 100)  # size of the smallest linked set
+    first = n - least + 1 + _whole(n / _SPARE)
+    rarest = first - _whole(least / _SPARE)
     return ranked.where(F.col("rank") + (first - F.col("common")) <= rarest).select("token", "id", "n")
 
 
@@ -119,13 +105,13 @@ def _band(percent: int) -> Column:
     return _whole(F.log("n") / float(np.log(100 / percent)))
 
 
-def _candidate_groups(sets: DataFrame, first_col: str, percent: int) -> DataFrame:
+def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """``(zone, id, group)``: documents joined by index tokens, among documents of about one size.
 
     Zone ``z`` holds the sets of size bands ``z - 1`` and ``z``.
     """
     band = _band(percent)
-    rows = _index(sets, first_col, percent).select("token", "id", F.explode(F.array(band, band + 1)).alias("zone"))
+    rows = _index(sets, percent).select("token", "id", F.explode(F.array(band, band + 1)).alias("zone"))
     rows = stored(rows.select("token", F.struct("zone", "id").alias("member")), "index")
     leaders = rows.groupBy("token", "member.zone").agg(F.min("member").alias("leader"), F.count(F.lit(1)).alias("size"))
     leaders = leaders.where("size > 1").select("token", "zone", "leader")
@@ -138,12 +124,12 @@ def _enough(both: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     return 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
 
 
-def _links_in_block(width: int, percent: int):
+def _links_in_block(percent: int):
     """Function of one block of documents: an edge from each linked document to the first of its component."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["id"].to_numpy()
-        sets = [_hashes(t, width) for t in rows["text"]]
+        sets = rows["members"].to_list()
         sizes = np.array([len(x) for x in sets])
         members, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
         _, token, times = np.unique(members, return_inverse=True, return_counts=True)
@@ -187,8 +173,13 @@ def _links_in_block(width: int, percent: int):
 
 def _set_groups(sets: DataFrame, texts: DataFrame, width: int, percent: int, block: int) -> DataFrame:
     """``(node, component)`` of the different sets that have a link."""
-    low = _candidate_groups(sets, "low", percent)
-    high = _candidate_groups(sets, "high", percent).withColumnRenamed("group", "other")
+    low = stored(_candidate_groups(sets.select("id", "n", F.col("low").alias("first")), percent), "candidates")
+    members_of = per_text(lambda text: _hashes(text, width), pa.list_(pa.int64()))
+    left = stored(texts.join(low.select("id").distinct(), "id").select("id", members_of("text").alias("members")), "members")
+    n = F.size("members").cast("long")
+    first = (n - _whole((n * percent + 99) / 100) + 1 + _whole(n / _SPARE)).cast("int")
+    last = left.select("id", n.alias("n"), F.slice("members", -first, first).alias("first"))
+    high = _candidate_groups(last, percent).withColumnRenamed("group", "other")
     members = stored(low.join(high, ["zone", "id"]), "candidates")
     key = ["zone", "group", "other"]
     # A group of the lower band alone is compared in that band's own zone.
@@ -205,8 +196,8 @@ def _set_groups(sets: DataFrame, texts: DataFrame, width: int, percent: int, blo
         .select("id", *key, own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
         .select("id", F.xxhash64(*key, F.least("own", "with"), F.greatest("own", "with")).alias("work"))
     )
-    compared = dealt.join(texts, "id").groupBy("work").applyInPandas(
-        _links_in_block(width, percent), texts.select(F.col("id").alias("a"), F.col("id").alias("b")).schema
+    compared = dealt.join(left, "id").groupBy("work").applyInPandas(
+        _links_in_block(percent), texts.select(F.col("id").alias("a"), F.col("id").alias("b")).schema
     )
     return connected_components(stored(compared, "links"), "a", "b")
 
@@ -226,7 +217,7 @@ def near_duplicate_groups(
     sets = stored(
         signed.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("id", F.col("n_shingles").alias("n"), "low", "high")).alias("s"))
+        .agg(F.min(F.struct("id", F.col("n_shingles").alias("n"), "low")).alias("s"))
         .select("digest", "s.*"),
         "sets",
     )
