@@ -116,7 +116,7 @@ def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     leaders = rows.groupBy("token", "member.zone").agg(F.min("member").alias("leader"), F.count(F.lit(1)).alias("size"))
     leaders = leaders.where("size > 1").select("token", "zone", "leader")
     edges = rows.withColumn("zone", F.col("member.zone")).join(leaders, ["token", "zone"]).select("member", "leader").distinct()
-    return connected_components(edges, "member", "leader").select("node.zone", "node.id", F.col("component.id").alias("group"))
+    return connected_components(stored(edges, "pairs"), "member", "leader").select("node.zone", "node.id", F.col("component.id").alias("group"))
 
 
 def _enough(both: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -196,7 +196,7 @@ def _set_groups(sets: DataFrame, texts: DataFrame, width: int, percent: int, blo
         .select("id", *key, own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
         .select("id", F.xxhash64(*key, F.least("own", "with"), F.greatest("own", "with")).alias("work"))
     )
-    compared = dealt.join(left, "id").groupBy("work").applyInPandas(
+    compared = stored(dealt, "dealt").join(left, "id").groupBy("work").applyInPandas(
         _links_in_block(percent), texts.select(F.col("id").alias("a"), F.col("id").alias("b")).schema
     )
     return connected_components(stored(compared, "links"), "a", "b")
@@ -214,16 +214,13 @@ def near_duplicate_groups(
     sign = signature(width, percent)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = stored(texts.select("id", sign("text").alias("s")).select("id", "s.*"), "signatures")
-    sets = stored(
-        signed.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(F.min(F.struct("id", F.col("n_shingles").alias("n"), "low")).alias("s"))
-        .select("digest", "s.*"),
-        "sets",
-    )
+    # Only the ids of copies are moved to leave one document of each set, not the shingles.
+    firsts = stored(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first")), "firsts")
+    copies = stored(signed.select("id", "digest").join(firsts, "digest").where("id <> first").select("id"), "copies")
+    sets = signed.where("n_shingles > 0").select("id", F.col("n_shingles").alias("n"), "low").join(copies, "id", "left_anti")
     groups = _set_groups(sets, texts, width, percent, block)
-    named = sets.select("digest", "id").join(groups, F.col("id") == F.col("node"), "left")
-    named = named.select("digest", F.coalesce("component", "id").alias("component"))
+    named = firsts.join(groups, F.col("first") == F.col("node"), "left")
+    named = named.select("digest", F.coalesce("component", "first").alias("component"))
     return signed.select("id", "n_shingles", "digest").join(named, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
