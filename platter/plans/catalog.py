@@ -211,9 +211,14 @@ def stored_catalog(spark: SparkSession, tables_dir: str) -> Catalog:
 
 
 def top_tracks_from(catalog: Catalog, k: int = 5) -> DataFrame:
-    """The k most popular (track, artist) pairs with genre: a four-table join and a top-k."""
+    """The k most popular (track, artist) pairs with genre.
+
+    The k best tracks with a genre and a performer hold all of them, so only those are joined.
+    """
+    eligible = catalog.track.join(catalog.genre, "genre_id", "left_semi").join(catalog.artist_track, "track_id", "left_semi")
+    best = eligible.orderBy(F.desc("popularity"), F.asc("track_id")).limit(k)
     joined = (
-        catalog.track.join(catalog.genre, "genre_id")
+        best.join(catalog.genre, "genre_id")
         .join(catalog.artist_track, "track_id")
         .join(catalog.artist, "artist_id")
     )

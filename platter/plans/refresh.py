@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
@@ -17,7 +17,7 @@ from platter.functions.text import name_key, name_pieces, truncate_chars
 from platter.operators.keys import dense_ids
 from platter.operators.profile import top_k_by_count
 from platter.plans.catalog import TITLE_LIMIT, catalog_of, cleaned_rows, dim_artist, first_rows
-from platter.session import new_work_dir
+from platter.session import new_work_dir, stored
 from platter.sources.catalog_store import append_rows, is_stored, read_stored
 from platter.sources.progress import last_progress, record_progress
 from platter.sources.tables import track_refresh
@@ -25,6 +25,7 @@ from platter.streaming.versioned import current_rows, write_changes
 
 AS_OF = dt.datetime(2026, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 MERGED_FIELDS = ("track_name", "popularity", "explicit")
+HISTORY_FIELDS = ("track_name", "artists", "album_name", "popularity", "explicit", "status")
 STATE_COLUMNS = ("track_id", "track_name", "popularity", "explicit", "last_fetched_at")
 # Arrival time and id of the last observation applied.
 PROGRESS_SCHEMA = StructType([StructField("upper_bound", TimestampType(), True), StructField("refresh_id", LongType(), True)])
@@ -116,6 +117,29 @@ def track_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = A
     return merged_tracks(start, obs)
 
 
+def history_periods(refresh: DataFrame) -> DataFrame:
+    """Per track the longest periods in which no field changes: track_id, valid_from, valid_to and the fields.
+
+    A field keeps its last non-null value; of observations fetched at once the greatest id counts
+    last. The last period of a track is open (null ``valid_to``).
+    """
+    in_order = Window.partitionBy("track_id").orderBy("fetched_at", "refresh_id")
+    known = [F.last(f, ignorenulls=True).over(in_order).alias(f) for f in HISTORY_FIELDS]
+    later = F.lead("fetched_at").over(in_order)
+    states = distinct_observations(refresh).select("track_id", "fetched_at", *known, later.alias("_later"))
+    by_time = Window.partitionBy("track_id").orderBy("fetched_at")
+    state = F.struct(*HISTORY_FIELDS)
+    moments = states.where(~F.col("fetched_at").eqNullSafe(F.col("_later"))).withColumn("_before", F.lag(state).over(by_time))
+    changes = moments.where(~state.eqNullSafe(F.col("_before")))
+    until = F.lead("fetched_at").over(by_time)
+    return changes.select("track_id", F.col("fetched_at").alias("valid_from"), until.alias("valid_to"), *HISTORY_FIELDS)
+
+
+def track_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full change history of every observed track, written as a table."""
+    return stored(history_periods(track_refresh(spark, data_dir)), "track-history")
+
+
 def popularity_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k tracks whose popularity changed most between first and last observation."""
     # Redeliveries are exact copies, so filtering before removing them is equivalent, and lets

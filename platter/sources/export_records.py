@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from platter.functions.text import MISSING_TOKENS, parse_flag
+from platter.session import stored
 from platter.sources.tables import TRACK_ROWS_SCHEMA
 
 # One CSV field: a quoted field with doubled quotes inside, or an unquoted run without , or ".
@@ -61,7 +62,8 @@ def parsed_records(export: DataFrame) -> DataFrame:
         )
     )
     records = export.where(F.col("record_no") > 0)
-    joined = records.join(headers, "file_name", "left")
+    # Stored, the headers show Spark their size of one row per file, so it need not shuffle the records.
+    joined = records.join(stored(headers, "headers"), "file_name", "left")
     well_quoted = F.col("text").rlike(RECORD_RE)
     fields = F.when(well_quoted, split_fields(F.col("text")))
     return joined.select(
