@@ -232,7 +232,10 @@ def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with one document, the one of smallest id, of each group of near copies; columns unchanged."""
-    groups = near_duplicate_groups(docs)
+    """``docs`` with one document, the one of smallest id, of each group of near copies; columns unchanged.
+
+    Near copies share 80% of their 5-word shingles, so that lightly edited copies go as well.
+    """
+    groups = near_duplicate_groups(docs, width=5, percent=80)
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -84,18 +84,38 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_near_duplicates_match_all_pairs(spark, folder, texts):
-    sets = [near_duplicates.shingles(t) for t in texts]
-    group = list(range(len(texts)))
+def all_pairs_groups(sets, percent):
+    """Smallest index reachable over pairs of sets that are similar enough, comparing every pair."""
+    group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
+    return group
+
+
+def test_near_duplicates_match_all_pairs(spark, folder, texts):
+    sets = [near_duplicates.shingles(t) for t in texts]
+    group = all_pairs_groups(sets, 90)
     got = by_id(near_duplicates.duplicate_components(spark, folder))
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_lightly_edited_copies_are_dropped(spark):
+    rng = random.Random(6)
+    texts = []
+    for i in range(40):  # made-up texts of 100 words, each with a copy in which 1 to 4 words differ
+        text = words(rng, 100).split()
+        edited = [f"changed{k}" if k % 20 == 10 and k < 20 * (i % 4 + 1) else w for k, w in enumerate(text)]
+        texts += [" ".join(text), " ".join(edited)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = all_pairs_groups([near_duplicates.shingles(t, 5) for t in texts], 80)
+    assert group[3] == 2 and group[5] == 5  # two changed words still make a copy, three do not
+    kept = {r["doc_id"] for r in near_duplicates.drop_near_copies(spark, docs, "").collect()}
+    assert kept == {i for i, g in enumerate(group) if i == g}
+
+
 def test_blocks_do_not_change_groups(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     whole, split = (sorted(near_duplicates.near_duplicate_groups(docs, block=n).collect()) for n in (1000, 2))
