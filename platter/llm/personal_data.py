@@ -131,11 +131,12 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", least_score: flo
     others = F.transform(matches(text, _CANDIDATE), _entity(KINDS.index("context")))
     keep = [F.col(c) for c in docs.columns if c not in (text_col, "entities")]
     has_digit = text.rlike("[0-9]")
+    nothing = F.array().cast("array<struct<start:int,kind:int,end:int,value:string,before:string>>")
     searched = docs.select(
         F.struct(*keep).alias("_row"),
         F.monotonically_increasing_id().alias("_id"),
-        F.when(has_digit | F.contains(text, F.lit("@")), known_entities(text)).alias("_known"),
-        F.when(has_digit, others).alias("_others"),
+        F.when(has_digit | F.contains(text, F.lit("@")), known_entities(text)).otherwise(nothing).alias("_known"),
+        F.when(has_digit, others).otherwise(nothing).alias("_others"),
     )
     searched = stored(searched, "entities")
     overlaps = lambda c: F.exists("_known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
@@ -156,7 +157,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", least_score: flo
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     known = F.transform("_known", lambda k: F.struct(k["start"].alias("start"), k["kind"].alias("kind"), k["end"].alias("end")))
     return searched.join(more, "_id", "left").select(
-        "_row.*", F.sort_array(F.concat(F.coalesce(known, none), F.coalesce("_more", none))).alias("entities")
+        "_row.*", F.sort_array(F.concat(known, F.coalesce("_more", none))).alias("entities")
     )
 
 

@@ -193,6 +193,16 @@ def test_personal_data_formats_and_contexts(spark, scratch):
     assert spans == ["context:16:28", "email:0:5,email:5:11", "ip:0:7,ip:20:29", "card:0:19", "", "", "", ""]
 
 
+def test_addresses_in_texts_without_digits_teach_contexts(spark):
+    # Addresses and numbers made up for this test.
+    name = lambda i: "abcdefghij"[i // 10] + "abcdefghij"[i % 10]
+    texts = [f"write to me at {name(i)}@example.org" for i in range(30)] + ["write to me at 555-010-7777 now", "nothing here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(personal_data.find_personal_data(docs))
+    spans = [[(e["start"], personal_data.KINDS[e["kind"]], e["end"]) for e in got[i]["entities"]] for i in (0, 30, 31)]
+    assert spans == [[(15, "email", 29)], [(15, "context", 27)], []]
+
+
 def test_mix_takes_what_each_source_should_give(spark, scratch):
     rng = random.Random(2)
     rows = [(i, rng.choice([None, "a", "b", "b", "b", "c"]), rng.randint(0, 50)) for i in range(3000)] + [(7, "c", 10)] * 2
