@@ -13,8 +13,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from platter.llm.common import bounded_sample, held_out, per_text, table
+from platter.llm.common import held_out, per_text, table
+from platter.session import stored
 
 SLOTS = 4096
 UNKNOWN = "und"
@@ -50,6 +52,28 @@ def _clusters(rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         centroids = np.array([_unit(rows[now == k].mean(axis=0)) if (now == k).any() else c for k, c in enumerate(centroids)])
 
 
+def _share(sizes: list[int], rows: int) -> int:
+    """Most rows to take of each language so that all together give ``rows``; at least one."""
+    for i, size in enumerate(sorted(sizes)):
+        share = rows // (len(sizes) - i)
+        if size > share:
+            return max(share, 1)
+        rows -= size
+    return max([1, *sizes])
+
+
+def sample_languages(labelled: DataFrame, id_col: str, lang_col: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, the same ones on every run: all of rare languages, an equal share of the others."""
+    sizes = stored(labelled.groupBy(lang_col).agg(F.count(F.lit(1)).alias("_size")), "languages")
+    share = _share([r["_size"] for r in sizes.select("_size").collect()], rows)  # one row per language
+    place = F.xxhash64(F.lit("sample"), F.col(id_col))
+    # A hash limit leaves somewhat more than the share of each language, of which the first are taken.
+    limit = (2 * share + 30) / F.col("_size")
+    near = labelled.join(sizes, lang_col).where(place / 2.0**64 + 0.5 <= limit)
+    first = F.row_number().over(Window.partitionBy(lang_col).orderBy(place, id_col))
+    return near.withColumn("_first", first).where(F.col("_first") <= share).select(*labelled.columns)
+
+
 def train(labelled: DataFrame, text_col: str, lang_col: str, clusters: int = 3) -> pd.DataFrame:
     """One row per centroid: lang, centroid, least (the lowest usual cosine of its texts) and idf.
 
@@ -95,13 +119,13 @@ def guesser(spark: SparkSession, model: pd.DataFrame):
 
 
 def identify_languages(spark: SparkSession, data_dir: str, train_rows: int = 4_000) -> DataFrame:
-    """Predicted language of every document, learned from about ``train_rows`` labelled ones.
+    """Predicted language of every document, learned from about ``train_rows`` labelled ones of all languages.
 
     ``held_out`` marks the third of documents never used for training. ``rejected`` marks texts
     unlike those learned from; their nearest language is still given.
     """
     docs = table(spark, data_dir, "documents")
     known = docs.where(F.col("lang").isNotNull() & ~held_out("doc_id")).select("doc_id", "text", "lang")
-    model = train(bounded_sample(known, "doc_id", train_rows, known.count()), "text", "lang")
+    model = train(sample_languages(known, "doc_id", "lang", train_rows), "text", "lang")
     guessed = docs.select("doc_id", held_out("doc_id").alias("held_out"), guesser(spark, model)("text").alias("g"))
     return guessed.select("doc_id", "held_out", F.col("g.lang").alias("lang_pred"), "g.score", "g.rejected")

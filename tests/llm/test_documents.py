@@ -234,6 +234,19 @@ def test_classifier_and_language_on_unseen_texts(spark, scratch):
     assert sum(guessed[r[0]]["lang_pred"] == r[2] for r in unseen) >= 0.95 * len(unseen)
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark, scratch):
+    rng = random.Random(7)
+    letters = {"en": "abcdefg", "xx": "rstuvwé", "yy": "hijklmn"}
+    langs = ["yy" if i % 500 == 0 else "xx" if i % 10 == 1 else "en" for i in range(6000)]
+    rows = [(i, words(rng, 20, letters[lang]), lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    taken = Counter(r["lang"] for r in language.sample_languages(docs, "doc_id", "lang", 100).collect())
+    assert taken == {"en": 44, "xx": 44, "yy": 12}
+    guessed = by_id(language.identify_languages(spark, scratch, train_rows=30))
+    assert all(guessed[i]["lang_pred"] == "yy" for i, lang in enumerate(langs) if lang == "yy")
+
+
 def test_odd_texts_get_defined_answers(spark, folder, texts):
     lang, score = by_id(language.identify_languages(spark, folder)), by_id(quality.score_documents(spark, folder))
     for i, text in enumerate(texts):
