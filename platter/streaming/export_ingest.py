@@ -1,7 +1,8 @@
 """Ingest catalog export files as they land in a folder.
 
-Each landing file holds the records of one export file (columns of ``export_text``) and
-arrives whole, so every micro-batch carries the header of each file it contains. A batch is
+Landing files hold the records of export files (columns of ``export_text``). Every micro-batch must
+carry the header of each export file it contains: either each landing file is one whole export
+file, or one that landed in several parts is read in a single batch. A batch is
 parsed with the same expressions as ``read_export_csv``; good rows and quarantined records
 are written to ``batch=<id>`` folders that a replay of the same batch overwrites, and the
 file source's checkpoint makes sure a landed file is never read twice.
@@ -17,9 +18,15 @@ from platter.sources.tables import EXPORT_TEXT_SCHEMA
 from pyspark.sql import functions as F
 
 
-def ingest_export_files(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = 1) -> None:
-    """Run the ingest stream over every file landed so far (resumes from its checkpoint)."""
-    stream = spark.readStream.schema(EXPORT_TEXT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def ingest_export_files(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int | None = 1) -> None:
+    """Run the ingest stream over every file landed so far (resumes from its checkpoint).
+
+    Without ``files_per_batch`` all new files are one batch.
+    """
+    reader = spark.readStream.schema(EXPORT_TEXT_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         recs = typed_records(batch).persist()
