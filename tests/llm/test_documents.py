@@ -183,6 +183,22 @@ def test_secrets_keep_known_formats_and_learn_random_strings(spark, scratch):
     assert tail[5]["spans"] == "random:4:44" and tail[6]["spans"] == tail[7]["spans"] == tail[8]["spans"] == ""
 
 
+def test_secrets_without_digits_and_short_ones_are_found(spark, scratch):
+    rng = random.Random(8)
+    # Credentials made up for this test.
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    key = lambda n, chars: "".join(rng.choices(chars, k=n))
+    ordinary = "ordinary Sentences understanding RESPONSIBILITIES report_2024 2024-01-01 JavaScript KNOWLEDGE Quickly BOXING WIZARDS jumped Frozen VEGETABLES".split()
+    prose = lambda: " ".join(rng.choices(ordinary, k=20))
+    plain = [f"{prose()} token = {key(30, letters + '0123456789')}" for _ in range(300)]
+    odd = [f"see {key(n, chars)} {prose()}" for n, chars in [(20, letters), (40, letters), (16, letters + "0123456789"), (19, letters)]]
+    docs = list(enumerate(plain + odd))
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = by_id(secrets.scan_documents(spark, scratch))
+    assert [got[len(plain) + i]["spans"] for i in range(len(odd))] == [f"random:4:{4 + len(t.split()[1])}" for t in odd]
+    assert not any("random" in got[i]["spans"] for i in range(len(plain)))
+
+
 def test_personal_data_formats_and_contexts(spark, scratch):
     # Addresses and numbers made up for this test.
     seeds = [f"please phone me +1 555 010 {i:04} now" for i in range(30)]
