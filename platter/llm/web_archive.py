@@ -20,7 +20,11 @@ _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)')""", re.I)
+_LINK = re.compile(
+    r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+    r"""|<a\b(?:[^>"']|"[^">]*"|'[^'>]*')*?\shref\s*=\s*([^\s"'>]+)""",  # without quotes, and not inside another value
+    re.I,
+)
 _PAGE = pa.struct([("text", pa.string()), ("title", pa.string()), ("links", pa.list_(pa.string()))])
 _END = "\r\n"
 
@@ -31,7 +35,7 @@ def page_content(page: str | None) -> dict:
     body = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
     lines = (" ".join(line.split()) for line in html.unescape(body).split("\n"))
     title = _TITLE.search(page)
-    links = [html.unescape(a or b) for a, b in _LINK.findall(page)]
+    links = [html.unescape(a or b or c) for a, b, c in _LINK.findall(page)]
     return {
         "text": "\n".join(line for line in lines if line),
         "title": " ".join(html.unescape(title[1]).split()) if title else None,

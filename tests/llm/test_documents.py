@@ -302,3 +302,8 @@ def test_derived_records_read_back(spark, scratch):
     text = next(r[3] for r in records if r[0] == "conversion" and r[3])
     assert text == "Onetwo\né <3 go"
     assert any("title: T & x" in r[3] and "outlink: /a?b=1&c" in r[3] for r in records)
+
+
+def test_links_are_found_with_and_without_quotes():
+    page = """<a href=/page>1</a> <a class=x href = /b?c=1&amp;d=2 id=y>2</a> <a href="/q r">3</a> <a href=''>4</a> <a name=z>5</a><a title="a href=no" href=/yes>6</a>"""
+    assert web_archive.page_content(page)["links"] == ["/page", "/b?c=1&d=2", "/q r", "", "/yes"]
