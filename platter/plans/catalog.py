@@ -21,6 +21,7 @@ from platter.functions.text import literal_pieces, name_key, name_pieces, trunca
 from platter.operators.clean import drop_exact_repeats, drop_missing, first_per_key, parse_flag_column
 from platter.operators.normalize import first_seen_dimension, lookup_ids, merged_name_dimension
 from platter.sources.tables import AUDIO_FEATURES, DATA_COLUMNS, track_rows
+from platter.sources.versions import read_version
 
 TITLE_LIMIT = 1000
 
@@ -202,12 +203,18 @@ def build_catalog(cleaned: DataFrame, match: str = "normalized") -> Catalog:
 
 
 def stored_catalog(spark: SparkSession, tables_dir: str) -> Catalog:
-    """The six tables as stored by ``load_catalog`` under ``tables_dir``/<table>.
+    """The six tables stored under ``tables_dir``/<table>."""
+    return Catalog(**{name: spark.read.parquet(f"{tables_dir}/{name}") for name in CATALOG_TABLES})
+
+
+def published_catalog(spark: SparkSession, root: str, version: int | None = None) -> Catalog:
+    """The six tables as published under ``root`` by ``load_catalog``: the current version or the one named.
 
     Analyses that take a :class:`Catalog` can run on the stored tables instead of rebuilding
     the model from the raw export.
     """
-    return Catalog(**{name: spark.read.parquet(f"{tables_dir}/{name}") for name in CATALOG_TABLES})
+    tables = read_version(spark, root, version)
+    return Catalog(**{name: tables[name] for name in CATALOG_TABLES})
 
 
 def top_tracks_from(catalog: Catalog, k: int = 5) -> DataFrame:

@@ -1,10 +1,10 @@
 """Audits of the relational model, and the jobs that store it.
 
-``load_catalog`` audits, then writes findings, then writes the six tables (replacing earlier
-contents) and counts them by reading them back. ``catalog_refresh`` runs the whole chain from
-the raw export: clean, split, write main and holdout, load the main set. Every write replaces
-its target and every step is deterministic, so a run stopped anywhere and started again ends
-with exactly the tables of one uninterrupted run.
+``load_catalog`` audits, then writes findings, then publishes the six tables together as a new
+version and counts them by reading them back. ``catalog_refresh`` runs the whole chain from
+the raw export: clean, split, write main and holdout, load the main set. Every step is
+deterministic, so a run stopped anywhere and started again ends with exactly the tables of one
+uninterrupted run; until then readers of the published version see the tables of the load before.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from platter.operators.constraints import (
 from platter.plans.catalog import CATALOG_TABLES, Catalog, build_catalog, catalog_of, cleaned_rows
 from platter.plans.cleaning import preprocess
 from platter.session import new_work_dir
-from platter.sources.catalog_store import list_tables, read_stored, recreate_namespace, write_table
+from platter.sources.catalog_store import list_tables, recreate_namespace, register_table
 from platter.sources.csv_files import read_csv
 from platter.sources.tables import CLEAN_SCHEMA, track_refresh, track_rows
+from platter.sources.versions import Draft, read_version, table_paths
 
 # Declared text lengths of the catalog columns, in characters: (table, column, key column, limit).
 LENGTH_LIMITS = (
@@ -141,7 +142,7 @@ def audit_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_catalog(
     spark: SparkSession, raw: DataFrame, cleaned: DataFrame, out_dir: str, db: str
 ) -> dict[str, DataFrame]:
-    """Audit, write findings, write the six tables and return them read back from storage."""
+    """Audit, write findings, publish the six tables and return them read back from storage."""
     cat = build_catalog(cleaned).materialized()
     findings = {
         "not_null": not_null_findings(raw),
@@ -151,13 +152,32 @@ def store_catalog(
     }
     for name, df in findings.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/audit/{name}")
-    recreate_namespace(spark, db, f"{out_dir}/warehouse", CATALOG_TABLES)
+    publish_catalog(spark, cat, f"{out_dir}/tables")
+    register_catalog(spark, f"{out_dir}/tables", db, f"{out_dir}/warehouse")
+    return read_version(spark, f"{out_dir}/tables")
+
+
+def publish_catalog(spark: SparkSession, cat: Catalog, root: str) -> int:
+    """Store the six tables under ``root`` and make them current together; returns the version number."""
+    draft = Draft(spark, root)
     for name, df in cat.tables().items():
-        write_table(df, db, name, f"{out_dir}/tables/{name}")
+        draft.add(name, df)
+    return draft.publish()
+
+
+def register_catalog(spark: SparkSession, root: str, db: str, location: str) -> None:
+    """Point the SQL tables of ``db`` at the current version under ``root``.
+
+    The definitions are replaced one by one. A reader that needs all six of one version reads them
+    through ``versions.read_version``; after a stop in between, calling this again is enough.
+    """
+    recreate_namespace(spark, db, location, CATALOG_TABLES)
+    for name, path in table_paths(spark, root).items():
+        if name in CATALOG_TABLES:
+            register_table(spark, db, name, path)
     missing = set(CATALOG_TABLES) - set(list_tables(spark, db))
     if missing:
         raise RuntimeError(f"tables not registered after the load: {sorted(missing)}")
-    return {name: read_stored(spark, f"{out_dir}/tables/{name}") for name in CATALOG_TABLES}
 
 
 def _counts(stored: dict[str, DataFrame]) -> DataFrame:

@@ -8,6 +8,7 @@ are batched, and applying the same observations twice changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,12 +22,12 @@ from platter.session import new_work_dir, stored
 from platter.sources.catalog_store import append_rows, is_stored, read_stored
 from platter.sources.progress import last_progress, record_progress
 from platter.sources.tables import track_refresh
+from platter.sources.versions import Draft, published_versions, read_version
 from platter.streaming.versioned import current_rows, write_changes
 
 AS_OF = dt.datetime(2026, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 MERGED_FIELDS = ("track_name", "popularity", "explicit")
 HISTORY_FIELDS = ("track_name", "artists", "album_name", "popularity", "explicit", "status")
-STATE_COLUMNS = ("track_id", "track_name", "popularity", "explicit", "last_fetched_at")
 # Arrival time and id of the last observation applied.
 PROGRESS_SCHEMA = StructType([StructField("upper_bound", TimestampType(), True), StructField("refresh_id", LongType(), True)])
 
@@ -40,27 +41,27 @@ def _version(ts: str = "fetched_at", rid: str = "refresh_id") -> Column:
     return F.struct(F.col(ts).alias("ts"), F.col(rid).alias("rid"))
 
 
-def observation_state(obs: DataFrame) -> DataFrame:
+def observation_state(obs: DataFrame, fields: Sequence[str] = MERGED_FIELDS) -> DataFrame:
     """Per track: each field's last non-null value with its version, last status, last fetch.
 
     ``max_by`` skips rows whose ordering key is null, so wrapping the version in
     ``when(value is not null)`` yields the last non-null value in one hash-partitioned pass.
     """
     aggs = [F.max("fetched_at").alias("last_fetched_at")]
-    for f in MERGED_FIELDS + ("status",):
+    for f in (*fields, "status"):
         ver = F.when(F.col(f).isNotNull(), _version())
         aggs.append(F.max_by(F.col(f), ver).alias(f))
         aggs.append(F.max(ver).alias(f"{f}_ver"))
     return obs.groupBy("track_id").agg(*aggs)
 
 
-def combine_states(a: DataFrame, b: DataFrame) -> DataFrame:
+def combine_states(a: DataFrame, b: DataFrame, fields: Sequence[str] = MERGED_FIELDS) -> DataFrame:
     """Merge two observation states field by field: the newer version wins (associative, idempotent)."""
     j = a.alias("a").join(b.alias("b"), "track_id", "full_outer")
     cols = [F.col("track_id")]
     newest = F.greatest(F.col("a.last_fetched_at"), F.col("b.last_fetched_at"))
     cols.append(newest.alias("last_fetched_at"))
-    for f in MERGED_FIELDS + ("status",):
+    for f in (*fields, "status"):
         av, bv = F.col(f"a.{f}_ver"), F.col(f"b.{f}_ver")
         take_b = bv.isNotNull() & (av.isNull() | (bv > av))
         cols.append(F.when(take_b, F.col(f"b.{f}")).otherwise(F.col(f"a.{f}")).alias(f))
@@ -92,22 +93,23 @@ def merged_tracks(track: DataFrame, refresh: DataFrame) -> DataFrame:
 def upsert_track_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge observations into the stored track table: update, insert new tracks, delete removed ones.
 
-    The first call in a folder starts from the catalog, every later one from the table that the last
-    one left. Each writes a new version and then records it, so a stop leaves the last one in force.
+    Each call publishes the table together with what has been observed of every track: each
+    field's last value and when it was seen. The table is always made from the catalog's own values
+    and that state. So a track that was removed and returns has its old title again, and an older
+    observation that arrives in a later call overrides nothing.
     """
     out_dir = out_dir or new_work_dir(spark, "upsert")
-    progress = last_progress(spark, f"{out_dir}/_progress")
-    version = progress["step"] + 1 if progress else 0
-    if progress:
-        start = read_stored(spark, f"{out_dir}/track/version={progress['step']}")
-    else:
-        start = catalog_of(spark, data_dir).track.select(*STATE_COLUMNS[:-1], F.lit(None).cast("timestamp").alias("last_fetched_at"))
-    earlier = start.select(F.col("track_id").alias("_id"), F.col("last_fetched_at").alias("_seen"))
-    merged = merged_tracks(start, track_refresh(spark, data_dir)).join(earlier, F.col("track_id") == F.col("_id"), "left")
-    merged = merged.withColumn("last_fetched_at", F.greatest("last_fetched_at", "_seen")).select(*STATE_COLUMNS)
-    merged.write.mode("overwrite").parquet(f"{out_dir}/track/version={version}")
-    record_progress(spark, f"{out_dir}/_progress", version, {"upper_bound": None, "refresh_id": None}, PROGRESS_SCHEMA)
-    return read_stored(spark, f"{out_dir}/track/version={version}")
+    start_path, root = f"{out_dir}/start", f"{out_dir}/merged"
+    if not is_stored(spark, start_path):
+        catalog_of(spark, data_dir).track.select("track_id", *MERGED_FIELDS).write.mode("overwrite").parquet(start_path)
+    state = observation_state(distinct_observations(track_refresh(spark, data_dir)))
+    if published_versions(spark, root):
+        state = combine_states(read_version(spark, root)["state"], state)
+    draft = Draft(spark, root)
+    state = draft.add("state", state)
+    draft.add("track", apply_state(read_stored(spark, start_path), state))
+    draft.publish()
+    return read_version(spark, root)["track"]
 
 
 def track_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:

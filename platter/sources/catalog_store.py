@@ -22,9 +22,9 @@ def recreate_namespace(spark: SparkSession, db: str, location: str, tables: tupl
         spark.sql(f"DROP TABLE IF EXISTS {qualified(db, t)}")
 
 
-def write_table(df: DataFrame, db: str, name: str, path: str, mode: str = "overwrite") -> None:
-    """Store ``df`` as Parquet at ``path`` and register it as ``db.name``, replacing earlier contents."""
-    df.write.mode(mode).format("parquet").option("path", path).saveAsTable(qualified(db, name))
+def register_table(spark: SparkSession, db: str, name: str, path: str) -> None:
+    """Make the Parquet table at ``path`` known to SQL as ``db.name``."""
+    spark.sql(f"CREATE TABLE {qualified(db, name)} USING parquet LOCATION '{path}'")
 
 
 def append_rows(df: DataFrame, path: str) -> None:

@@ -1,11 +1,11 @@
 """Loading twice into the same place leaves identical tables and counts."""
 
 from platter.plans import loading
-from platter.plans.catalog import CATALOG_TABLES
+from platter.plans.catalog import published_catalog
 
 
 def _snapshot(spark, root):
-    return {n: sorted(spark.read.parquet(f"{root}/tables/{n}").collect()) for n in CATALOG_TABLES}
+    return {n: sorted(df.collect()) for n, df in published_catalog(spark, f"{root}/tables").tables().items()}
 
 
 def test_load_catalog_twice_is_identical(spark, sf0001, scratch):
