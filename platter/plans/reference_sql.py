@@ -695,3 +695,64 @@ UNION ALL SELECT 'track', count(*) FROM nf
 UNION ALL SELECT 'artist_track', count(*) FROM at_add
 UNION ALL SELECT 'artist_album', count(*) FROM aa_add
 """
+
+_LAST = "arg_max({c}, (fetched_at, refresh_id)) FILTER (WHERE {test}) AS {c}"
+_SYNC_STATE = ", ".join(
+    _LAST.format(c=c, test=f"len({_pieces('artists')}) > 0" if c == "artists" else f"{c} IS NOT NULL")
+    for c in ("track_name", "popularity", "explicit", "album_name", "artists", "status")
+)
+
+# Every remaining track with the names behind its ids, after all observations.
+REFERENCE_SQL["catalog_sync"] = f"""
+WITH {CATALOG}, {OBS},
+seen AS (SELECT track_id, {_SYNC_STATE} FROM obs GROUP BY track_id),
+cand AS (SELECT DISTINCT unnest({_pieces('artists')}) AS artist_name FROM track_refresh WHERE artists IS NOT NULL),
+added AS (SELECT min(artist_name) AS artist_name FROM cand
+          WHERE {_name_key('artist_name')} NOT IN (SELECT {_name_key('artist_name')} FROM artist) GROUP BY {_name_key('artist_name')}),
+performers AS (SELECT artist_name, {_name_key('artist_name')} AS k FROM (SELECT artist_name FROM artist UNION ALL SELECT artist_name FROM added)),
+stored AS (SELECT t.*, album_name, genre_name, artists FROM track t LEFT JOIN album USING (album_id) LEFT JOIN genre USING (genre_id)
+           LEFT JOIN (SELECT track_id, artists FROM first_rows) USING (track_id)),
+merged AS (
+  SELECT track_id, substr(coalesce(o.track_name, s.track_name), 1, 1000) AS track_name, coalesce(o.popularity, s.popularity) AS popularity,
+         coalesce(o.explicit, s.explicit) AS explicit, coalesce(o.album_name, s.album_name) AS album_name, genre_name,
+         coalesce(o.artists, s.artists) AS artists
+  FROM stored s FULL JOIN seen o USING (track_id) WHERE coalesce(o.status, '') <> 'removed'),
+credits AS (SELECT track_id, list_sort(list(DISTINCT artist_name)) AS artist_names
+            FROM (SELECT track_id, unnest({_pieces('artists')}) AS piece FROM merged) JOIN performers ON {_name_key('piece')} = k GROUP BY track_id)
+SELECT track_id, track_name, popularity, explicit, album_name, genre_name, coalesce(artist_names, []) AS artist_names
+FROM merged LEFT JOIN credits USING (track_id)
+"""
+
+_LONG_TRACKS = " UNION ALL ".join(f"SELECT *, '{f}' AS feature, {f} AS value FROM sound" for f in _FEATURES)
+
+REFERENCE_SQL["production_brief"] = f"""
+WITH {CATALOG},
+sound AS (SELECT genre_name, popularity, explicit, {", ".join(_FEATURES)} FROM track JOIN genre USING (genre_id)),
+long AS ({_LONG_TRACKS}),
+bound AS (SELECT genre_name, quantile_cont(popularity, 0.75) AS at_least FROM sound GROUP BY genre_name)
+SELECT genre_name, feature, CAST(count(*) AS BIGINT) AS tracks, avg(popularity) AS mean_popularity,
+       avg(popularity) FILTER (WHERE explicit) AS explicit_popularity, avg(popularity) FILTER (WHERE NOT explicit) AS other_popularity,
+       CASE WHEN count(DISTINCT popularity) > 1 AND count(DISTINCT value) > 1 THEN round(corr(popularity, value), 6) END AS correlation,
+       quantile_cont(value, 0.5) AS typical_value, avg(value) FILTER (WHERE popularity >= at_least) AS target_value
+FROM long JOIN bound USING (genre_name) GROUP BY genre_name, feature
+"""
+
+REFERENCE_SQL["genre_trends"] = f"""
+WITH {CATALOG}, {OBS},
+months AS (SELECT m, row_number() OVER (ORDER BY m) AS no FROM
+           (SELECT DISTINCT CAST(date_trunc('month', timezone('UTC', fetched_at)) AS DATE) AS m FROM obs)),
+seen AS (SELECT m, track_id, arg_max(popularity, (fetched_at, refresh_id)) FILTER (WHERE popularity IS NOT NULL) AS p,
+                arg_max(status, (fetched_at, refresh_id)) FILTER (WHERE status IS NOT NULL) AS status
+         FROM months JOIN obs ON timezone('UTC', fetched_at) < m + INTERVAL 1 MONTH GROUP BY m, track_id),
+sound AS (SELECT months.m AS month, no, genre_name, coalesce(p, popularity) AS popularity, {", ".join(_FEATURES)}
+          FROM track JOIN genre USING (genre_id) CROSS JOIN months LEFT JOIN seen ON seen.m = months.m AND seen.track_id = track.track_id
+          WHERE coalesce(status, '') <> 'removed'),
+long AS ({_LONG_TRACKS}),
+bound AS (SELECT month, genre_name, quantile_cont(popularity, 0.75) AS at_least, avg(popularity) AS mean_popularity,
+                 CAST(count(*) AS BIGINT) AS tracks FROM sound GROUP BY month, genre_name),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY month ORDER BY round(mean_popularity, 6) DESC) AS INTEGER) AS popularity_rank FROM bound),
+aims AS (SELECT month, no, genre_name, feature, avg(value) FILTER (WHERE popularity >= at_least) AS target_value
+         FROM long JOIN bound USING (month, genre_name) GROUP BY ALL)
+SELECT a.month, a.genre_name, a.feature, tracks, r.mean_popularity, popularity_rank, a.target_value, b.target_value AS previous_value
+FROM aims a JOIN ranked r ON r.month = a.month AND r.genre_name = a.genre_name LEFT JOIN aims b ON b.no = a.no - 1 AND b.genre_name = a.genre_name AND b.feature = a.feature
+"""

@@ -19,9 +19,13 @@ from platter.sources.tables import TRACK_ROWS_SCHEMA
 # One CSV field: a quoted field with doubled quotes inside, or an unquoted run without , or ".
 # Possessive quantifiers keep matching linear on titles thousands of characters long.
 FIELD_RE = r'"(?:[^"]++|"")*+"|[^,"]*+'
-RECORD_RE = rf"^(?:{FIELD_RE})(?:,(?:{FIELD_RE}))*+$"
+# \z is the very end: a line break after the last closing quote is text outside the quotes.
+RECORD_RE = rf"^(?:{FIELD_RE})(?:,(?:{FIELD_RE}))*+\z"
 _SPLIT_RE = rf",({FIELD_RE})"
 
+# Numbers as exports write them. Casts also take forms such as 1.5d, which are no numbers here.
+NUMBER_RE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
 TARGET_COLUMNS = [f.name for f in TRACK_ROWS_SCHEMA.fields]
 NUMERIC_TYPES = {
     f.name: f.dataType for f in TRACK_ROWS_SCHEMA.fields if isinstance(f.dataType, (IntegerType, LongType, DoubleType))
@@ -99,7 +103,8 @@ def typed_fields(records: DataFrame) -> DataFrame:
         raw = _present(_field(f.name))
         cols.append(raw.alias(f"_raw_{f.name}"))
         if f.name in NUMERIC_TYPES:
-            typed = F.expr(f"try_cast(`_raw_{f.name}` as {NUMERIC_TYPES[f.name].simpleString()})")
+            text = F.col(f"_raw_{f.name}")
+            typed = F.when(text.rlike(NUMBER_RE), text.try_cast(NUMERIC_TYPES[f.name]))
             bad_tests.append(F.col(f"_raw_{f.name}").isNotNull() & typed.isNull())
         elif f.name == "explicit":
             typed = parse_flag(F.col("_raw_explicit"))

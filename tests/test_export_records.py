@@ -43,3 +43,20 @@ def test_parse_and_quarantine(spark):
         ("a.csv", 5): "bad_value",
     }
     assert export_rows(df).where(F.col("file_name") == "b.csv").columns[:3] == ["file_name", "record_no", "row_ord"]
+
+
+def test_number_suffixes_and_line_breaks_after_quotes(spark):
+    quoted = HEADER_A.count(",")
+    rows = [
+        ("a.csv", 0, HEADER_A),
+        ("a.csv", 1, f"1,id1,Cy,Solo,Eta,1.5d,1000,True,{TAIL}"),
+        ("a.csv", 2, f'2,id2,Cy,Solo,Eta,40,1000,True,{TAIL[:-3]}"pop"\n'),
+        ("a.csv", 3, f"3,id3,Cy,Solo,Eta,40,1000,True,0.5f{TAIL[3:]}"),
+        ("a.csv", 4, f"4,id4,Cy,Solo,Eta, 40,1000,True,-5e-1{TAIL[3:]}"),
+    ]
+    assert all(t.count(",") == quoted for _, _, t in rows)
+    df = _export(spark, rows)
+    reasons = {r["record_no"]: r["reason"] for r in quarantined(df).collect()}
+    assert reasons == {1: "bad_value", 2: "bad_quoting", 3: "bad_value"}
+    good = {r["record_no"]: (r["popularity"], r["danceability"]) for r in export_rows(df).collect()}
+    assert good == {1: (None, 0.5), 3: (40, None), 4: (40, -0.5)}

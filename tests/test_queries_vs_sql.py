@@ -2,7 +2,7 @@
 
 import pytest
 
-from platter.plans import analysis, catalog, cleaning, exports, loading, refresh
+from platter.plans import analysis, briefs, catalog, cleaning, exports, loading, refresh, sync
 from platter.plans.reference_sql import REFERENCE_SQL
 from platter.streaming import jobs as streams
 from tests.helpers import assert_same, duck
@@ -68,6 +68,9 @@ QUERIES = {
     "title_changes": refresh.title_changes,
     "upsert_track_refresh": refresh.upsert_track_refresh,
     "track_state_as_of": refresh.track_state_as_of,
+    "catalog_sync": sync.catalog_sync,
+    "production_brief": briefs.production_brief,
+    "genre_trends": briefs.genre_trends,
     "resume_refresh_load": refresh.resume_refresh_load,
     "stream_dedup_deliveries": streams.stream_dedup_deliveries,
     "stream_latest_track_state": streams.stream_latest_track_state,
