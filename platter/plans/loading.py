@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platter.functions.text import MISSING_TOKENS, strip_ws
 from platter.operators.constraints import (
@@ -26,7 +27,7 @@ from platter.plans.catalog import CATALOG_TABLES, Catalog, build_catalog, catalo
 from platter.plans.cleaning import preprocess
 from platter.session import new_work_dir
 from platter.sources.catalog_store import list_tables, recreate_namespace, register_table
-from platter.sources.csv_files import read_csv
+from platter.sources.csv_files import read_csv, read_numbered_csv, write_ordered_csv
 from platter.sources.tables import CLEAN_SCHEMA, track_refresh, track_rows
 from platter.sources.versions import Draft, read_version, table_paths
 
@@ -203,3 +204,25 @@ def catalog_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     holdout = read_csv(spark, f"{out_dir}/split/holdout", CLEAN_SCHEMA)
     stored = store_catalog(spark, raw, main.checkpoint(eager=True), f"{out_dir}/catalog", db)
     return _counts({"main": main, "holdout": holdout, **stored})
+
+
+def import_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int = 8) -> DataFrame:
+    """Build and store the catalog from cleaned CSV files without row numbers; one row per stored track.
+
+    The cleaned rows are first written in export order to several files. ``row_no`` is the place of a
+    track's first row among the rows of all files.
+    """
+    out_dir = out_dir or new_work_dir(spark, "import")
+    write_ordered_csv(cleaned_rows(spark, data_dir), f"{out_dir}/csv", "row_ord", files)
+    return import_csv_catalog(spark, f"{out_dir}/csv", f"{out_dir}/tables")
+
+
+def import_csv_catalog(spark: SparkSession, csv_dir: str, root: str) -> DataFrame:
+    """Publish the six tables under ``root`` from CSV files in which only the order tells a track's first row."""
+    columns = StructType([f for f in CLEAN_SCHEMA.fields if f.name != "row_ord"])
+    rows = read_numbered_csv(spark, csv_dir, columns, "row_ord")
+    publish_catalog(spark, build_catalog(rows).materialized(), root)
+    places = rows.groupBy("track_id").agg(F.min("row_ord").alias("row_no"))
+    return read_version(spark, root)["track"].join(places, "track_id").select(
+        "track_id", "row_no", "track_name", "popularity", "explicit", "genre_id", "album_id"
+    )

@@ -756,3 +756,11 @@ aims AS (SELECT month, no, genre_name, feature, avg(value) FILTER (WHERE popular
 SELECT a.month, a.genre_name, a.feature, tracks, r.mean_popularity, popularity_rank, a.target_value, b.target_value AS previous_value
 FROM aims a JOIN ranked r ON r.month = a.month AND r.genre_name = a.genre_name LEFT JOIN aims b ON b.no = a.no - 1 AND b.genre_name = a.genre_name AND b.feature = a.feature
 """
+
+# A track's place in the files is the place of its first cleaned row in export order.
+REFERENCE_SQL["import_clean_csv"] = f"""
+WITH {CATALOG},
+numbered AS (SELECT track_id, row_number() OVER (ORDER BY row_ord) AS no FROM cleaned),
+places AS (SELECT track_id, min(no) AS row_no FROM numbered GROUP BY track_id)
+SELECT track_id, row_no, track_name, popularity, explicit, genre_id, album_id FROM track JOIN places USING (track_id)
+"""

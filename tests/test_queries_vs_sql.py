@@ -32,6 +32,7 @@ QUERIES = {
     "bridge_artist_album": catalog.bridge_artist_album_job,
     "top_tracks": catalog.top_tracks,
     "load_catalog": loading.load_catalog,
+    "import_clean_csv": loading.import_clean_csv,
     "audit_not_null": loading.audit_not_null,
     "audit_max_length": loading.audit_max_length,
     "audit_foreign_keys": loading.audit_foreign_keys,
