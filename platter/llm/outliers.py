@@ -2,8 +2,8 @@
 
 Beside fixed limits, a document is judged against documents of its own language and source. Their
 statistics are described by a minimum-covariance-determinant estimate: the mean and covariance of
-the most central three quarters, found by repeated concentration steps, so that junk does not widen
-the description of what is normal. Documents at a large Mahalanobis distance are rejected.
+the most central three quarters, found by repeated concentration steps from several starts, so that
+junk does not widen the description of what is normal. Documents at a large Mahalanobis distance are rejected.
 Everything runs as built-in column expressions and grouped aggregates.
 """
 
@@ -25,6 +25,10 @@ FEATURES = {
     "same_lines": ("ln(1 + 10 * n_dup_lines / (n_words + 20))", 0.05),
 }
 _CENTRAL = 0.75
+#: Starting estimates of each group, steps that all of them make, and rows in those drawn at random.
+_STARTS = 14
+_FIRST_STEPS = 2
+_FEW = 5
 #: Ratio of a normal distribution's covariance to that of its central three quarters, in 4 dimensions.
 _CONSISTENCY = 1.48
 
@@ -80,22 +84,25 @@ def word_statistics(text: Column) -> Column:
     )
 
 
-def _with_cells(df: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
-    """Add ``_cell``: the row's group, or a wider one where a group has fewer than ``min_rows`` rows.
+def _group(keys: list[str]) -> Column:
+    """Number of a row's group by some of the keys; null is a value like any other."""
+    return F.xxhash64(F.lit(len(keys)), *(F.coalesce(F.concat(F.lit("="), F.col(k)), F.lit("")) for k in keys))
 
-    Groups drop their last key first; what is left over in the end forms one cell.
-    """
-    named = lambda n: F.xxhash64(F.lit(n), *(F.coalesce(F.concat(F.lit("="), F.col(k)), F.lit("")) for k in keys[:n]))
-    df = df.withColumn("_cell", named(len(keys)))
-    for wider in reversed(range(len(keys))):
-        sizes = df.groupBy("_cell").agg(F.count(F.lit(1)).alias("_rows"))
-        df = df.join(sizes, "_cell").withColumn("_cell", F.when(F.col("_rows") < min_rows, named(wider)).otherwise(F.col("_cell")))
-        df = df.drop("_rows")
-    return df
+
+def _factored(estimates: DataFrame, floors: list[float], scale: float = 1.0) -> DataFrame:
+    """Replace the covariance ``c_i_j`` by its Cholesky factor ``l_i_j`` and add ``_volume``, half its log determinant."""
+    p = range(len(floors))
+    for i in p:
+        for j in range(i + 1):
+            left = F.col(f"c_{i}_{j}") * scale + (floors[i] ** 2 if i == j else 0)
+            for k in range(j):
+                left = left - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
+            estimates = estimates.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(left, F.lit(1e-12))) if i == j else left / F.col(f"l_{j}_{j}"))
+    return estimates.withColumn("_volume", sum((F.log(f"l_{i}_{i}") for i in p[1:]), F.log("l_0_0")))
 
 
 def _distance(features: list[str]) -> Column:
-    """Squared Mahalanobis distance from the cell's mean, by forward substitution in its Cholesky factor."""
+    """Squared Mahalanobis distance from the estimate's mean, by forward substitution in its Cholesky factor."""
     solved: list[Column] = []
     for i, f in enumerate(features):
         rest = F.col(f) - F.col(f"m_{i}")
@@ -105,47 +112,91 @@ def _distance(features: list[str]) -> Column:
     return sum((y * y for y in solved[1:]), solved[0] * solved[0])
 
 
-def _estimates(central: DataFrame, features: list[str], floors: list[float]) -> DataFrame:
-    """Per cell: mean ``m_i``, Cholesky factor ``l_i_j`` of the covariance, and its log determinant."""
+def _moments(values: list[str]) -> list[Column]:
+    """Aggregates for mean ``m_i`` and covariance ``c_i_j``."""
+    p = range(len(values))
+    return [*(F.avg(values[i]).alias(f"m_{i}") for i in p), *(F.covar_pop(values[i], values[j]).alias(f"c_{i}_{j}") for i in p for j in range(i + 1))]
+
+
+def _first_guesses(rows: DataFrame, features: list[str], floors: list[float]) -> DataFrame:
+    """For each group several starting estimates, so that not all of them are drawn to a cluster of outliers.
+
+    Two lie around the medians, with the covariance of squashed values and that of directions alone.
+    The others are mean and covariance of a few rows each, drawn by checksum.
+    """
     p = range(len(features))
-    cov = lambda i, j: F.covar_pop(features[i], features[j]).alias(f"c_{i}_{j}")
-    out = central.groupBy("_cell").agg(*(F.avg(features[i]).alias(f"m_{i}") for i in p), *(cov(i, j) for i in p for j in range(i + 1)))
-    for i in p:
-        for j in range(i + 1):
-            left = F.col(f"c_{i}_{j}") * _CONSISTENCY + (floors[i] ** 2 if i == j else 0)
-            for k in range(j):
-                left = left - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
-            out = out.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(left, F.lit(1e-12))) if i == j else left / F.col(f"l_{j}_{j}"))
-    volume = sum((F.log(f"l_{i}_{i}") for i in p[1:]), F.log("l_0_0"))
-    return out.select("_cell", *(f"m_{i}" for i in p), *(f"l_{i}_{j}" for i in p for j in range(i + 1)), volume.alias("_volume"))
+    quartiles = rows.groupBy("_group").agg(
+        F.count(F.lit(1)).alias("_rows"), *(F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, f in enumerate(features))
+    )
+    spread = [F.greatest((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(floors[i])).alias(f"s_{i}") for i in p]
+    middle = stored(quartiles.select("_group", "_rows", *(F.col(f"q_{i}")[1].alias(f"q_{i}") for i in p), *spread), "middle")
+    scaled = rows.join(middle, "_group").select("_group", "_rows", *(((F.col(f) - F.col(f"q_{i}")) / F.col(f"s_{i}")).alias(f"z_{i}") for i, f in enumerate(features)))
+    scaled = scaled.withColumn("_length", F.sqrt(sum((F.col(f"z_{i}") ** 2 for i in p), F.lit(1e-12))))
+    drawn = lambda s: F.pmod(F.xxhash64(F.lit(s), *(f"z_{i}" for i in p)), F.lit(1_000_000)) < 1_000_000 * _FEW / F.col("_rows")
+    guess = lambda s, value: F.struct(F.lit(s).alias("_start"), *(value(F.col(f"z_{i}")).alias(f"u_{i}") for i in p))
+    guesses = [guess(0, F.tanh), guess(1, lambda z: z / F.col("_length"))]
+    guesses += [F.when(drawn(s), guess(s, lambda z: z)) for s in range(2, _STARTS)]
+    values = scaled.select("_group", F.explode(F.array(*guesses)).alias("_u")).where("_u is not null").select("_group", "_u.*")
+    found = values.groupBy("_group", "_start").agg(*_moments([f"u_{i}" for i in p])).join(middle, "_group")
+    centre = [(F.col(f"q_{i}") + F.when(F.col("_start") > 1, F.col(f"m_{i}") * F.col(f"s_{i}")).otherwise(0)).alias(f"m_{i}") for i in p]
+    shape = [(F.col(f"c_{i}_{j}") * F.col(f"s_{i}") * F.col(f"s_{j}")).alias(f"c_{i}_{j}") for i in p for j in range(i + 1)]
+    return stored(_factored(found.select("_group", "_start", *centre, *shape), floors), "estimates")
+
+
+def _concentrated(rows: DataFrame, estimates: DataFrame, features: list[str], floors: list[float]) -> DataFrame:
+    """The next estimates: mean and covariance of the rows nearest to each."""
+    each = ["_group", "_start"]
+    measured = rows.join(estimates, "_group").select(*each, *features, _distance(features).alias("_d"))
+    limits = stored(measured.groupBy(*each).agg(F.percentile_approx("_d", _CENTRAL, 1000).alias("_limit"), F.count(F.lit(1)).alias("_rows")), "limits")
+    central = measured.join(limits, each).where("_d <= _limit").groupBy(*each).agg(F.first("_rows").alias("_rows"), *_moments(features))
+    return stored(_factored(central, floors, _CONSISTENCY), "estimates")
+
+
+def _robust_groups(rows: DataFrame, features: list[str], floors: list[float]) -> DataFrame:
+    """Per group its number of rows, and mean ``m_i`` and covariance ``c_i_j`` of the central rows with the least determinant.
+
+    After a few steps from every start, only the start with the least determinant goes on.
+    """
+    estimates = _first_guesses(rows, features, floors)
+    for _ in range(_FIRST_STEPS):
+        estimates = _concentrated(rows, estimates, features, floors)
+    best = estimates.groupBy("_group").agg(F.min_by(F.struct(*estimates.columns), F.struct("_volume", "_start")).alias("_best"))
+    estimates, volume = stored(best.select("_best.*"), "estimates"), None
+    while True:
+        estimates = _concentrated(rows, estimates, features, floors)
+        now = estimates.agg(F.avg("_volume")).first()[0]
+        # Each step shrinks the determinants until the central rows stay the same.
+        if now is None or volume is not None and now > volume - 1e-3:
+            return estimates
+        volume = now
 
 
 def mahalanobis_distances(
-    df: DataFrame, keys: list[str], features: dict[str, float], distance_col: str = "distance", min_rows: int = 50
+    df: DataFrame, keys: list[str], features: dict[str, float], distance_col: str = "distance", prior_rows: int = 50
 ) -> DataFrame:
     """``df`` with the squared distance of every row from the robust centre of its group.
 
     ``features`` maps numeric, non-null columns to their least spread. ``df`` should be a stored
-    table. Groups of fewer than ``min_rows`` rows are judged together with their neighbours.
+    table. Groups are estimated on every level of the keys. Each estimate is drawn towards that of
+    the next wider group as if ``prior_rows`` rows of that one belonged to it, so the description
+    of a group changes smoothly with its size and a single row is judged by the wider group.
     """
     names, floors = list(features), list(features.values())
-    cells = stored(_with_cells(df, keys, min_rows), "cells")
-    # First guess: the rows nearest to the medians, each statistic on its own.
-    middle = cells.groupBy("_cell").agg(*(F.percentile_approx(f, 0.5, 1000).alias(f"m_{i}") for i, f in enumerate(names)))
-    for i, floor in enumerate(floors):
-        for j in range(i + 1):
-            middle = middle.withColumn(f"l_{i}_{j}", F.lit(floor if i == j else 0.0))
-    estimates, volume = stored(middle, "estimates"), None
-    while True:
-        measured = cells.join(estimates, "_cell").withColumn("_d", _distance(names))
-        limits = measured.groupBy("_cell").agg(F.percentile_approx("_d", _CENTRAL, 1000).alias("_limit"))
-        central = measured.select("_cell", "_d", *names).join(limits, "_cell").where("_d <= _limit")
-        newer = stored(_estimates(central, names, floors), "estimates")
-        now = newer.agg(F.avg("_volume")).first()[0]
-        # Each step shrinks the determinants until the central rows stay the same.
-        if now is None or volume is not None and now > volume - 1e-3:
-            return measured.withColumn(distance_col, F.col("_d")).select(*df.columns, distance_col)
-        estimates, volume = newer, now
+    moments = [*(f"m_{i}" for i in range(len(names))), *(f"c_{i}_{j}" for i in range(len(names)) for j in range(i + 1))]
+    levels = [keys[:n] for n in range(len(keys) + 1)]
+    rows = stored(df.select(F.explode(F.array(*map(_group, levels))).alias("_group"), *names), "grouped")
+    found = _robust_groups(rows, names, floors)
+    wider = found.where(F.col("_group") == _group([])).drop("_rows")
+    for narrow, level in zip(levels, levels[1:]):
+        links = df.select(_group(level).alias("_group"), _group(narrow).alias("_wider")).distinct()
+        above = wider.select(F.col("_group").alias("_wider"), *(F.col(c).alias(f"w_{c}") for c in moments))
+        own = F.col("_rows") / (F.col("_rows") + prior_rows)
+        drawn = [(own * F.col(c) + (1 - own) * F.col(f"w_{c}")).alias(c) for c in moments]
+        wider = stored(links.join(found, "_group").join(above, "_wider").select("_group", *drawn), "groups")
+    final = stored(_factored(wider, floors, _CONSISTENCY), "groups")
+    own_columns = [F.col(f"_row.{c}").alias(c) for c in df.columns if c != distance_col]
+    judged = df.select(F.struct(*df.columns).alias("_row"), _group(keys).alias("_group"), *names).join(final, "_group")
+    return judged.select(*own_columns, _distance(names).alias(distance_col))
 
 
 def judge_documents(spark: SparkSession, data_dir: str, limit: float = 25.0) -> DataFrame:
