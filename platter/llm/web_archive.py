@@ -16,26 +16,36 @@ from pyspark.sql import functions as F
 
 from platter.llm.common import per_text, table
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(
-    r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
-    r"""|<a\b(?:[^>"']|"[^">]*"|'[^'>]*')*?\shref\s*=\s*([^\s"'>]+)""",  # without quotes, and not inside another value
-    re.I,
-)
+#: One attribute of a tag: name, then a value in double quotes, in single quotes or without. Nothing
+#: here gives back what it has matched and an open end counts as closed, so each page takes one pass.
+_ATTRIBUTE = r"""[\s/]*+([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?+|'([^']*+)'?+|([^\s>"'][^\s>]*+))?+)?+"""
+_ATTRIBUTES = "(?:" + re.sub(r"\((?!\?)", "(?:", _ATTRIBUTE) + r")*+"
+_BLOCKS = "p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|blockquote|pre"
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*+>|\Z)", re.S | re.I)
+_BREAK = re.compile(rf"</?(?:{_BLOCKS})(?=[\s/>]|\Z){_ATTRIBUTES}[\s/]*+>?+", re.I)
+_TAG = re.compile(rf"<[a-z][^\s/>]*+{_ATTRIBUTES}[\s/]*+>?+|<[!/?][^>]*+>?+", re.I)
+_TITLE = re.compile(r"<title\b[^>]*+>?+(.*?)(?:</title\s*+>|\Z)", re.S | re.I)
+_ANCHOR = re.compile(rf"<a(?=[\s/])({_ATTRIBUTES})", re.I)
+_ONE_ATTRIBUTE = re.compile(_ATTRIBUTE)
 _PAGE = pa.struct([("text", pa.string()), ("title", pa.string()), ("links", pa.list_(pa.string()))])
 _END = "\r\n"
 
 
+def _link(attributes: str) -> str | None:
+    """The value of the first ``href``, if it has one."""
+    for m in _ONE_ATTRIBUTE.finditer(attributes):
+        if m[1].lower() == "href":
+            return next((value for value in m.groups()[1:] if value is not None), None)
+    return None
+
+
 def page_content(page: str | None) -> dict:
     """Readable text, title and link targets of an HTML page."""
     page = page or ""
     body = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
     lines = (" ".join(line.split()) for line in html.unescape(body).split("\n"))
     title = _TITLE.search(page)
-    links = [html.unescape(a or b or c) for a, b, c in _LINK.findall(page)]
+    links = [html.unescape(link) for m in _ANCHOR.finditer(page) if (link := _link(m[1])) is not None]
     return {
         "text": "\n".join(line for line in lines if line),
         "title": " ".join(html.unescape(title[1]).split()) if title else None,
