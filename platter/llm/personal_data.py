@@ -27,7 +27,9 @@ _FORMATS = {
 }
 _NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 _CANDIDATE = r"(?<![A-Za-z0-9@._/+-])(?=[A-Za-z._/-]*+[0-9])[A-Za-z0-9][A-Za-z0-9._/-]{5,}+"
-_CONTEXT = r"(\S+\s+\S+)\s+\S?$"
+#: The last two words before an entity, whatever their length, and one mark such as a bracket.
+_BEFORE = r"(?<!\S)\S++\s++\S++\s++\S?\z"
+_CONTEXT = r"^(\S++\s++\S++)\s++\S?\z"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -46,7 +48,7 @@ def matches(text: Column, pattern: str) -> Column:
                                 start.alias("start"),
                                 (start + F.length(values[i])).alias("end"),
                                 values[i].alias("value"),
-                                F.right(between[i], F.lit(60)).alias("before"),
+                                F.regexp_extract(between[i], _BEFORE, 0).alias("before"),
                             )
                         ),
                     ).alias("out"),
