@@ -121,8 +121,10 @@ def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mix itself: every document once per copy taken, numbered in ``copy_no`` from 1.
 
-    Rows that share a doc_id are taken equally often, as often as the luckiest of them.
+    Rows that share a doc_id are taken equally often, as often as the luckiest of them. A column
+    already named ``copy_no`` is replaced.
     """
+    docs = docs.drop("copy_no")
     mixed = systematic_copies(_word_counts(docs))
     copies = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
     return docs.join(copies, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy_no"))
