@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -169,6 +170,17 @@ def test_outliers_are_found_despite_many_of_them(spark):
     assert far >= set(range(400, 480)) and len(far) <= 84
 
 
+def test_a_cluster_of_outliers_does_not_draw_the_estimate(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(600):
+        a, b = (rng.gauss(0, 1), rng.gauss(0, 1)) if i >= 140 else (rng.gauss(6, 0.3), rng.gauss(-6, 0.3))
+        rows.append((i, "g", 3 * a + b, a + 2 * b))
+    df = spark.createDataFrame([*rows, (600, "lone", 0.0, 0.0), (601, None, 99.0, 99.0)], "id long, k string, x double, y double")
+    far = {r["id"] for r in outliers.mahalanobis_distances(df, ["k"], {"x": 0.05, "y": 0.05}).where("distance > 25").collect()}
+    assert far == {*range(140), 601}
+
+
 def test_secrets_keep_known_formats_and_learn_random_strings(spark, scratch):
     rng = random.Random(1)
     # Credentials made up for this test.
@@ -307,3 +319,15 @@ def test_derived_records_read_back(spark, scratch):
 def test_links_are_found_with_and_without_quotes():
     page = """<a href=/page>1</a> <a class=x href = /b?c=1&amp;d=2 id=y>2</a> <a href="/q r">3</a> <a href=''>4</a> <a name=z>5</a><a title="a href=no" href=/yes>6</a>"""
     assert web_archive.page_content(page)["links"] == ["/page", "/b?c=1&d=2", "/q r", "", "/yes"]
+
+
+@pytest.mark.parametrize("start", ["<a ", "<a href", "<p ", "<title ", "<a x='", '<a href="', "<a b=c "])
+def test_malformed_pages_take_one_pass(start):
+    began = time.process_time()
+    web_archive.page_content(start * (1_000_000 // len(start)))
+    assert time.process_time() - began < 5
+
+
+def test_only_the_attribute_itself_is_a_link():
+    page = """<a data-href="x" href="y">1</a><a title='see href="no"' href="/yes">2</a><a title="a>b" HREF=z>3</a><abbr href=no>4</abbr>"""
+    assert web_archive.page_content(page) == {"text": "1234", "title": None, "links": ["y", "/yes", "z"]}
