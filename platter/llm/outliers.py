@@ -29,6 +29,7 @@ _CENTRAL = 0.75
 _STARTS = 14
 _FIRST_STEPS = 2
 _FEW = 5
+_MOST_SENT = 20_000
 #: Ratio of a normal distribution's covariance to that of its central three quarters, in 4 dimensions.
 _CONSISTENCY = 1.48
 
@@ -118,6 +119,11 @@ def _moments(values: list[str]) -> list[Column]:
     return [*(F.avg(values[i]).alias(f"m_{i}") for i in p), *(F.covar_pop(values[i], values[j]).alias(f"c_{i}_{j}") for i in p for j in range(i + 1))]
 
 
+def _with_group(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
+    """Join rows with a stored table of one row per group; few groups go to every task, so large ones are not sent to one."""
+    return rows.join(F.broadcast(groups) if groups.count() <= _MOST_SENT else groups, on)
+
+
 def _first_guesses(rows: DataFrame, features: list[str], floors: list[float]) -> DataFrame:
     """For each group several starting estimates, so that not all of them are drawn to a cluster of outliers.
 
@@ -130,7 +136,7 @@ def _first_guesses(rows: DataFrame, features: list[str], floors: list[float]) ->
     )
     spread = [F.greatest((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(floors[i])).alias(f"s_{i}") for i in p]
     middle = stored(quartiles.select("_group", "_rows", *(F.col(f"q_{i}")[1].alias(f"q_{i}") for i in p), *spread), "middle")
-    scaled = rows.join(middle, "_group").select("_group", "_rows", *(((F.col(f) - F.col(f"q_{i}")) / F.col(f"s_{i}")).alias(f"z_{i}") for i, f in enumerate(features)))
+    scaled = _with_group(rows, middle, ["_group"]).select("_group", "_rows", *(((F.col(f) - F.col(f"q_{i}")) / F.col(f"s_{i}")).alias(f"z_{i}") for i, f in enumerate(features)))
     scaled = scaled.withColumn("_length", F.sqrt(sum((F.col(f"z_{i}") ** 2 for i in p), F.lit(1e-12))))
     drawn = lambda s: F.pmod(F.xxhash64(F.lit(s), *(f"z_{i}" for i in p)), F.lit(1_000_000)) < 1_000_000 * _FEW / F.col("_rows")
     guess = lambda s, value: F.struct(F.lit(s).alias("_start"), *(value(F.col(f"z_{i}")).alias(f"u_{i}") for i in p))
@@ -146,9 +152,9 @@ def _first_guesses(rows: DataFrame, features: list[str], floors: list[float]) ->
 def _concentrated(rows: DataFrame, estimates: DataFrame, features: list[str], floors: list[float]) -> DataFrame:
     """The next estimates: mean and covariance of the rows nearest to each."""
     each = ["_group", "_start"]
-    measured = rows.join(estimates, "_group").select(*each, *features, _distance(features).alias("_d"))
+    measured = _with_group(rows, estimates, ["_group"]).select(*each, *features, _distance(features).alias("_d"))
     limits = stored(measured.groupBy(*each).agg(F.percentile_approx("_d", _CENTRAL, 1000).alias("_limit"), F.count(F.lit(1)).alias("_rows")), "limits")
-    central = measured.join(limits, each).where("_d <= _limit").groupBy(*each).agg(F.first("_rows").alias("_rows"), *_moments(features))
+    central = _with_group(measured, limits, each).where("_d <= _limit").groupBy(*each).agg(F.first("_rows").alias("_rows"), *_moments(features))
     return stored(_factored(central, floors, _CONSISTENCY), "estimates")
 
 
@@ -195,7 +201,7 @@ def mahalanobis_distances(
         wider = stored(links.join(found, "_group").join(above, "_wider").select("_group", *drawn), "groups")
     final = stored(_factored(wider, floors, _CONSISTENCY), "groups")
     own_columns = [F.col(f"_row.{c}").alias(c) for c in df.columns if c != distance_col]
-    judged = df.select(F.struct(*df.columns).alias("_row"), _group(keys).alias("_group"), *names).join(final, "_group")
+    judged = _with_group(df.select(F.struct(*df.columns).alias("_row"), _group(keys).alias("_group"), *names), final, ["_group"])
     return judged.select(*own_columns, _distance(names).alias(distance_col))
 
 
