@@ -255,7 +255,7 @@ def resume_refresh_load(
         before = current_rows(spark, state_root, ["track_id"])
         if before is not None:
             changes = combine_states(before.join(changes.select("track_id"), "track_id", "left_semi"), changes)
-        write_changes(changes.checkpoint(), state_root, step)
+        write_changes(changes.checkpoint(), state_root, step, ["track_id"])
         last = batch.select(F.max(F.struct(F.col("ingested_at").alias("upper_bound"), "refresh_id")).alias("m")).first()["m"]
         record_progress(spark, progress_root, step, last.asDict(), PROGRESS_SCHEMA)
     state = current_rows(spark, state_root, ["track_id"])

@@ -45,9 +45,9 @@ def dedup_deliveries(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     _run(deduped.writeStream.format("parquet").outputMode("append").option("path", out_path).option("checkpointLocation", checkpoint))
 
 
-def _upsert_stream(aggregated: DataFrame, root: str, checkpoint: str) -> None:
+def _upsert_stream(aggregated: DataFrame, keys: list[str], root: str, checkpoint: str) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, root, batch_id)
+        write_changes(batch, root, batch_id, keys)
 
     _run(aggregated.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint))
 
@@ -59,7 +59,7 @@ def latest_track_state(stream: DataFrame, root: str, checkpoint: str) -> None:
             F.struct("refresh_id", "fetched_at", "popularity", "track_name", "explicit", "status"), _version()
         ).alias("s")
     )
-    _upsert_stream(latest.select("track_id", "s.*"), root, checkpoint)
+    _upsert_stream(latest.select("track_id", "s.*"), ["track_id"], root, checkpoint)
 
 
 def removed_tracks_state(stream: DataFrame, root: str, checkpoint: str) -> None:
@@ -68,7 +68,7 @@ def removed_tracks_state(stream: DataFrame, root: str, checkpoint: str) -> None:
     latest = stream.groupBy("track_id").agg(
         F.max_by(F.struct("status", "fetched_at"), with_status).alias("s")
     )
-    _upsert_stream(latest.select("track_id", "s.status", "s.fetched_at"), root, checkpoint)
+    _upsert_stream(latest.select("track_id", "s.status", "s.fetched_at"), ["track_id"], root, checkpoint)
 
 
 def new_tracks_state(deduped: DataFrame, catalog_tracks: DataFrame, root: str, checkpoint: str) -> None:
@@ -81,7 +81,7 @@ def new_tracks_state(deduped: DataFrame, catalog_tracks: DataFrame, root: str, c
         F.count(F.lit(1)).cast("long").alias("observations"),
         F.max_by("track_name", titled).alias("track_name"),
     )
-    _upsert_stream(per, root, checkpoint)
+    _upsert_stream(per, ["track_id"], root, checkpoint)
 
 
 def daily_genre_popularity(deduped: DataFrame, track_genres: DataFrame, root: str, checkpoint: str) -> None:
@@ -92,6 +92,7 @@ def daily_genre_popularity(deduped: DataFrame, track_genres: DataFrame, root: st
     )
     _upsert_stream(
         per.select("genre_name", F.col("w.start").alias("window_start"), "observations", "mean_popularity"),
+        ["genre_name", "window_start"],
         root,
         checkpoint,
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platter.operators.graph import connected_components, membership_components
 from platter.plans import exports, refresh
+from platter.streaming import versioned
 from platter.streaming.versioned import current_rows, write_changes
 
 
@@ -26,12 +27,43 @@ def test_members_without_links_stand_alone(spark):
 
 def test_replayed_batch_keeps_earlier_keys(spark, scratch):
     rows = lambda *r: spark.createDataFrame(list(r), "k string, v int")
-    write_changes(rows(("a", 1), ("b", 1)), scratch, 0)
-    write_changes(rows(("b", 2)), scratch, 1)
-    write_changes(rows(("b", 2), ("c", 2)), scratch, 1)
+    write_changes(rows(("a", 1), ("b", 1)), scratch, 0, ["k"])
+    write_changes(rows(("b", 2)), scratch, 1, ["k"])
+    write_changes(rows(("b", 2), ("c", 2)), scratch, 1, ["k"])
     assert sorted(tuple(r) for r in current_rows(spark, scratch, ["k"]).collect()) == [("a", 1), ("b", 2), ("c", 2)]
 
 
+def test_merged_batches_are_not_read_again(spark, scratch, monkeypatch):
+    root, expected = f"{scratch}/state", {}
+    change = lambda b: {f"k{b % 7}": b, f"only{b}": b}
+
+    def write(b):
+        df = spark.createDataFrame(list(change(b).items()), "k string, v int")
+        write_changes(df, root, b, ["k"], merge_every=5)
+
+    def stopping(*args):
+        raise KeyboardInterrupt
+
+    state = lambda: {r["k"]: r["v"] for r in current_rows(spark, root, ["k"]).collect()}
+    for b in range(12):
+        reader = current_rows(spark, root, ["k"]) if b in (5, 10) else None  # begun before the merge
+        if b == 10:  # stopped after the merged table is written, before it counts
+            with monkeypatch.context() as stop, pytest.raises(KeyboardInterrupt):
+                stop.setattr(versioned, "record_progress", stopping)
+                write(b)
+            assert state() == expected
+        write(b)
+        if reader:
+            assert {r["k"]: r["v"] for r in reader.collect()} == expected
+        expected |= change(b)
+        assert state() == expected
+    write(10)  # replayed
+    write(11)
+    assert state() == expected
+    spark.createDataFrame([("never read", 0)], "k string, v int").write.mode("overwrite").parquet(f"{root}/batch=9")
+    assert state() == expected
+
+
 def test_second_append_of_performers_adds_nothing(spark, sf001, scratch):
     assert refresh.append_new_artists(spark, sf001, scratch).count() > 0
     assert refresh.append_new_artists(spark, sf001, scratch).count() == 0
