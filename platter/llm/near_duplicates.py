@@ -7,7 +7,9 @@ done under two orders, from both ends of the hash order, the second for those le
 Documents that share an index token, directly or through others of about their size, form a
 candidate group; only documents in the same group under both orders are compared. Groups are
 compared in blocks, each document's shingles being counted against a whole block at once, so that
-no pair is ever written. Equal sets are joined by a digest first.
+no pair is ever written. In a group of several blocks all are first compared with one document, its
+centre; those linked with it need no comparison among themselves. Equal sets are joined by a digest
+first.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ PERCENT = 90
 #: One in so many members of a set must be shared within its first ones. Fewer make the first part
 #: longer and the filter stricter: a shared passage alone then makes no candidates.
 _SPARE = 8
+#: Shingles for each document that a block has room for; blocks of longer texts hold fewer of them.
+_ROOM = 2000
 _SIGNATURE = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("low", pa.list_(pa.int64()))])
 
 
@@ -184,22 +188,46 @@ def _set_groups(sets: DataFrame, texts: DataFrame, width: int, percent: int, blo
     key = ["zone", "group", "other"]
     # A group of the lower band alone is compared in that band's own zone.
     upper = F.max(F.col("band") == F.col("zone"))
-    banded = members.join(sets.select("id", _band(percent).alias("band")), "id")
-    sizes = banded.groupBy(*key).agg(F.count(F.lit(1)).alias("size"), upper.alias("upper")).where("size > 1 and upper").drop("upper")
-    # A group of several blocks is compared block by block: each document goes to every pair of
-    # blocks that its own is part of.
-    blocks = F.ceil(F.col("size") / block).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(sizes, key)
-        .withColumn("blocks", blocks)
-        .select("id", *key, own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-        .select("id", F.xxhash64(*key, F.least("own", "with"), F.greatest("own", "with")).alias("work"))
-    )
-    compared = stored(dealt, "dealt").join(left, "id").groupBy("work").applyInPandas(
-        _links_in_block(percent), texts.select(F.col("id").alias("a"), F.col("id").alias("b")).schema
-    )
-    return connected_components(stored(compared, "links"), "a", "b")
+    banded = members.join(sets.select("id", "n", _band(percent).alias("band")), "id")
+    sizes = banded.groupBy(*key).agg(_blocks(F.lit(True), block).alias("blocks"), F.min("id").alias("centre"), upper.alias("upper"), F.count(F.lit(1)).alias("size"))
+    sizes = sizes.where("size > 1 and upper").drop("upper", "size")
+    groups = stored(banded.join(sizes, key).select("id", "n", *key, "blocks", "centre"), "groups")
+    placed = _near_centre(groups.where("blocks > 1"), left, key, percent)
+    dealt = groups.where("blocks = 1").select("id", F.xxhash64(*key).alias("work")).unionByName(_dealt(placed, key, block))
+    edges = texts.select(F.col("id").alias("a"), F.col("id").alias("b")).schema
+    compared = stored(dealt, "dealt").join(left, "id").groupBy("work").applyInPandas(_links_in_block(percent), edges)
+    central = placed.where("near and id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+    return connected_components(stored(compared.unionByName(central), "links"), "a", "b")
+
+
+def _blocks(chosen: Column, block: int) -> Column:
+    """Aggregate: into how many blocks the chosen documents of a group go, by their number and their shingles."""
+    size, shingles = F.count(F.when(chosen, 1)), F.coalesce(F.sum(F.when(chosen, F.col("n"))), F.lit(0))
+    return F.least(size, F.ceil(F.greatest(size / block, shingles / (block * _ROOM)))).cast("int")
+
+
+def _near_centre(groups: DataFrame, left: DataFrame, key: list[str], percent: int) -> DataFrame:
+    """``groups`` with ``near``: whether a document is linked with its group's centre, or is the centre."""
+    centres = groups.select(*key, F.col("centre").alias("id")).distinct().join(left, "id").select(*key, F.col("members").alias("_central"))
+    both = F.size(F.array_intersect("members", "_central"))
+    near = 100 * both >= percent * (F.size("members") + F.size("_central") - both)
+    return stored(groups.join(left, "id").join(centres, key).select("id", "n", *key, "centre", near.alias("near")), "centres")
+
+
+def _dealt(placed: DataFrame, key: list[str], block: int) -> DataFrame:
+    """``(id, work)`` for groups of several blocks, so that every pair with a far document meets in some block.
+
+    Documents near the centre are in one component already and are not compared with each other. A
+    large group of copies so costs little more than its size, not the square of it.
+    """
+    sides = placed.groupBy(*key).agg(_blocks(~F.col("near"), block).alias("far"), _blocks(F.col("near"), block).alias("close"))
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("near"), F.col("close")).otherwise(F.col("far"))).cast("int")
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    pair = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    with_far = F.transform(upto("far"), lambda i: F.when(F.col("near"), pair(i, -1 - F.col("own"))).otherwise(pair(F.least("own", i), F.greatest("own", i))))
+    with_close = F.when(F.col("near"), F.array().cast("array<struct<a:int,b:int>>")).otherwise(F.transform(upto("close"), lambda i: pair(F.col("own"), -1 - i)))
+    met = placed.join(sides.where("far > 0"), key).withColumn("own", own).select("id", *key, F.explode(F.concat(with_far, with_close)).alias("met"))
+    return met.select("id", F.xxhash64(*key, "met").alias("work"))
 
 
 def near_duplicate_groups(
@@ -209,7 +237,7 @@ def near_duplicate_groups(
 
     Texts link when their shingle sets have a Jaccard similarity of at least ``percent`` / 100.
     Null and wordless texts have no set and stand alone. Ids must be unique and not null. At most
-    about ``2 * block`` documents are compared in one task at a time.
+    about ``2 * block`` documents are compared in one task at a time, fewer when they are long.
     """
     sign = signature(width, percent)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

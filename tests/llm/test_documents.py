@@ -123,6 +123,20 @@ def test_blocks_do_not_change_groups(spark, folder):
     assert whole == split
 
 
+def test_large_groups_keep_links_that_miss_the_centre(spark):
+    rng = random.Random(12)
+    base, texts = words(rng, 400).split(), []
+    for i in range(40):  # made-up copies that drift: each is near its neighbours, the last far from the first
+        texts.append(" ".join(f"new{k}" if k < 4 * i else w for k, w in enumerate(base)))
+    texts += [f"{texts[0]} tail{i}" for i in range(30)] + [words(rng, 400) for _ in range(5)]
+    group = all_pairs_groups([near_duplicates.shingles(t) for t in texts], 90)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (3, 20):
+        got = by_id(near_duplicates.near_duplicate_groups(docs, block=block))
+        assert [got[i]["component_id"] for i in range(len(texts))] == group
+    assert group[39] == group[69] == 0
+
+
 def test_benchmark_windows_match_direct_search(spark, folder, texts):
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     fold = lambda t: pattern.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
