@@ -4,7 +4,7 @@ In each round every node hooks onto its smallest neighbour, the resulting trees
 pointer jumping, and each tree becomes one node of a smaller graph. Whole runs of a chain collapse
 per round, so the number of rounds grows with the logarithm of the graph, not with its longest
 path. Each round's tables are stored in the session's shared folder, which keeps plans short and
-survives the loss of an executor; the loop ends when no edge is left.
+survives the loss of an executor, and are removed at the end; the loop ends when no edge is left.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platter.session import stored
+from platter.session import finished, stored
 
 
 def connected_components(edges: DataFrame, left_col: str, right_col: str) -> DataFrame:
@@ -21,6 +21,10 @@ def connected_components(edges: DataFrame, left_col: str, right_col: str) -> Dat
     Edges have no direction and may repeat; an edge from a node to itself only names the node, and
     edges with a null end are ignored.
     """
+    return finished(lambda: _components(edges, left_col, right_col), "components")
+
+
+def _components(edges: DataFrame, left_col: str, right_col: str) -> DataFrame:
     pairs = edges.select(F.col(left_col).alias("_a"), F.col(right_col).alias("_b")).dropna()
     labels = pairs.select(F.explode(F.array("_a", "_b")).alias("node")).distinct().withColumn("component", F.col("node"))
     labels = stored(labels, "labels")

@@ -5,10 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders written by ``stored`` since the innermost ``finished`` began; None outside of one.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The reliable checkpoint folder named by the session (``spark.checkpoint.dir``).
 
@@ -43,4 +49,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finished(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the table that ``build`` returns, then remove the tables that ``build`` stored on its way.
+
+    Only the result may be used afterwards. When ``build`` or the write fails, everything stays.
+    """
+    outer = _passing.set(passing := [])
+    try:
+        result = build()
+    finally:
+        _passing.reset(outer)
+    result = stored(result, name)
+    spark = result.sparkSession
+    for path in passing:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+    return result
