@@ -1,7 +1,7 @@
 """Secret scans: known credential formats, and random-looking strings found by Markov models.
 
-Two character models are learned from labelled strings of a bounded sample of documents: values
-in known credential formats (random) and ordinary identifiers (words). A string without a known
+Two character models are learned from labelled strings of all documents: values in known
+credential formats (random) and ordinary identifiers (words). A string without a known
 format counts as a secret when the random model explains it better, by the mean log-likelihood
 ratio per character. Short strings give less evidence and must exceed a greater margin, which also
 keeps clear of the ratios that identifiers of other documents reach.
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platter.llm.common import bounded_sample, held_out, per_text, table
+from platter.llm.common import held_out, per_text, table
 
 KINDS = ["assign", "access", "hex", "random"]
 _FORMATS = {  # kind: pattern, group holding the value, fewest characters of the value
@@ -138,11 +138,10 @@ def span_finder(ratio: np.ndarray, margin: Callable[[np.ndarray], np.ndarray]):
     return find
 
 
-def trained_finder(docs: DataFrame, train_rows: int = 20_000):
-    """A span finder whose models and margin are learned from about ``train_rows`` documents."""
-    sample = bounded_sample(docs, "doc_id", train_rows, docs.count())
-    ratio = learn_ratio(sample.where(~held_out("doc_id")))
-    return span_finder(ratio, learn_margin(sample.where(held_out("doc_id")), ratio))
+def trained_finder(docs: DataFrame):
+    """A span finder learned from every document: the models from two thirds, the margin from the rest."""
+    ratio = learn_ratio(docs.where(~held_out("doc_id")))
+    return span_finder(ratio, learn_margin(docs.where(held_out("doc_id")), ratio))
 
 
 def _listed(spans: Column) -> Column:

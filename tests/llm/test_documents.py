@@ -7,6 +7,7 @@ import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from platter.llm import (
     decontaminate,
@@ -225,6 +226,15 @@ def test_secrets_without_digits_and_short_ones_are_found(spark, scratch):
     assert not any("random" in got[i]["spans"] for i in range(len(plain)))
 
 
+def test_secrets_are_learned_from_every_document(spark, monkeypatch):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("any text").alias("text"))
+    monkeypatch.setattr(secrets, "learn_ratio", lambda docs: docs.count())
+    monkeypatch.setattr(secrets, "learn_margin", lambda docs, ratio: docs.count())
+    monkeypatch.setattr(secrets, "span_finder", lambda ratio, margin: (ratio, margin))
+    learned, measured = secrets.trained_finder(docs)
+    assert learned + measured == 30_000 and learned > measured > 0
+
+
 def test_personal_data_formats_and_contexts(spark, scratch):
     # Addresses and numbers made up for this test.
     seeds = [f"please phone me +1 555 010 {i:04} now" for i in range(30)]
