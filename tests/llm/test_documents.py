@@ -235,6 +235,14 @@ def test_secrets_are_learned_from_every_document(spark, monkeypatch):
     assert learned + measured == 30_000 and learned > measured > 0
 
 
+def test_masking_learns_from_every_document(spark, monkeypatch):
+    docs, counts = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("any text").alias("text")), []
+    monkeypatch.setattr(secrets, "learn_ratio", lambda docs: counts.append(docs.count()))
+    monkeypatch.setattr(secrets, "learn_margin", lambda docs, ratio: counts.append(docs.count()))
+    monkeypatch.setattr(secrets, "span_finder", lambda ratio, margin: lambda text: [])
+    assert secrets.mask_secrets(spark, docs, "").where("text = 'any text'").count() == sum(counts) == 30_000
+
+
 def test_personal_data_formats_and_contexts(spark, scratch):
     # Addresses and numbers made up for this test.
     seeds = [f"please phone me +1 555 010 {i:04} now" for i in range(30)]
