@@ -6,6 +6,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -228,19 +229,36 @@ def test_secrets_without_digits_and_short_ones_are_found(spark, scratch):
 
 def test_secrets_are_learned_from_every_document(spark, monkeypatch):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("any text").alias("text"))
-    monkeypatch.setattr(secrets, "learn_ratio", lambda docs: docs.count())
-    monkeypatch.setattr(secrets, "learn_margin", lambda docs, ratio: docs.count())
+    monkeypatch.setattr(secrets, "learn_ratios", lambda docs: (docs.count(), "of the others"))
+    monkeypatch.setattr(secrets, "learn_margin", lambda docs, ratios: (docs.count(), ratios))
     monkeypatch.setattr(secrets, "span_finder", lambda ratio, margin: (ratio, margin))
-    learned, measured = secrets.trained_finder(docs)
-    assert learned + measured == 30_000 and learned > measured > 0
+    assert secrets.trained_finder(docs) == (30_000, (30_000, "of the others"))
 
 
 def test_masking_learns_from_every_document(spark, monkeypatch):
     docs, counts = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("any text").alias("text")), []
-    monkeypatch.setattr(secrets, "learn_ratio", lambda docs: counts.append(docs.count()))
-    monkeypatch.setattr(secrets, "learn_margin", lambda docs, ratio: counts.append(docs.count()))
+    monkeypatch.setattr(secrets, "learn_ratios", lambda docs: (counts.append(docs.count()), None))
+    monkeypatch.setattr(secrets, "learn_margin", lambda docs, ratios: counts.append(docs.count()))
     monkeypatch.setattr(secrets, "span_finder", lambda ratio, margin: lambda text: [])
-    assert secrets.mask_secrets(spark, docs, "").where("text = 'any text'").count() == sum(counts) == 30_000
+    assert secrets.mask_secrets(spark, docs, "").where("text = 'any text'").count() == 30_000
+    assert counts == [30_000, 30_000]
+
+
+def test_models_count_all_strings_and_those_of_a_part_only_the_others(spark):
+    # Credentials made up for this test.
+    texts = [f"identifier{i} token = {'xq7Zk9Lw' * 2}{i:04}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ratio, of_others = secrets.learn_ratios(docs)
+    part = {r["text"]: r["part"] for r in secrets._texts_by_part(docs).collect()}
+    for got, used in [(ratio, texts), *((r, [t for t in texts if part[t] != p]) for p, r in enumerate(of_others))]:
+        counts = np.zeros((2, 128 * 128))
+        for text in used:
+            values = [value for *_, value in secrets.known_spans(text)]
+            for label, strings in enumerate([secrets._ordinary(text, values), values]):
+                for pair in secrets._transitions(strings):
+                    counts[label, pair] += 1
+        assert np.allclose(got, secrets._ratio(counts))
+    assert len(set(part.values())) == 3
 
 
 def test_personal_data_formats_and_contexts(spark, scratch):
