@@ -1,8 +1,13 @@
 """Physical plans: no Cartesian products or row-at-a-time Python, pruned scans, partial top-k."""
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from platter.plans import analysis, catalog, cleaning, loading, refresh
+from platter.operators.graph import connected_components
+from platter.plans import analysis, catalog, cleaning, loading, models, refresh
+from platter.plans.catalog import clean_rows
+from platter.sources.tables import track_rows
 
 
 def plan_of(df) -> str:
@@ -38,3 +43,17 @@ def test_per_genre_top_n_limits_before_shuffle(spark, sf0001):
     df = analysis.genre_top_tracks(spark, sf0001)
     df.collect()
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaned_rows_and_their_place_per_track_share_one_shuffle(spark, sf0001):
+    place = F.row_number().over(Window.partitionBy("track_id").orderBy("row_ord"))
+    rows = clean_rows(track_rows(spark, sf0001)).withColumn("place", place)
+    assert plan_of(rows).count("Exchange hashpartitioning") == 1
+
+
+def test_only_repeated_songs_are_searched_for_chains(spark, sf0001, monkeypatch):
+    searched = []
+    search = lambda edges, a, b: searched.append(edges.where(F.col(a) == F.col(b)).count()) or connected_components(edges, a, b)
+    monkeypatch.setattr(models, "connected_components", search)
+    assert models.same_song_groups(spark, sf0001).count() > 0
+    assert searched == [0]
