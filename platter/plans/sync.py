@@ -27,7 +27,7 @@ from platter.plans.catalog import (
     published_catalog,
 )
 from platter.plans.loading import publish_catalog
-from platter.plans.refresh import combine_states, distinct_observations, new_artist_rows, observation_state
+from platter.plans.refresh import combine_states, new_artist_rows, observation_state
 from platter.session import new_work_dir
 from platter.sources.tables import track_refresh
 from platter.sources.versions import Draft, published_versions, read_version
@@ -36,9 +36,12 @@ SYNCED_FIELDS = ("track_name", "popularity", "explicit", "album_name", "artists"
 
 
 def catalog_state(observations: DataFrame) -> DataFrame:
-    """Per observed track the last value of every field; a performer list without a name says nothing."""
+    """Per observed track the last value of every field; a performer list without a name says nothing.
+
+    Redelivered observations are equal, so they change no last value and need not be removed first.
+    """
     named = F.when(F.size(name_pieces("artists")) > 0, F.col("artists"))
-    return observation_state(distinct_observations(observations).withColumn("artists", named), SYNCED_FIELDS)
+    return observation_state(observations.withColumn("artists", named), SYNCED_FIELDS)
 
 
 def with_new_albums(album: DataFrame, titles: DataFrame) -> DataFrame:
@@ -108,7 +111,7 @@ def catalog_listing(cat: Catalog) -> DataFrame:
 def _loaded(spark: SparkSession, data_dir: str, root: str) -> None:
     """Publish version 0 from the export unless it is there."""
     if not published_versions(spark, root):
-        publish_catalog(spark, catalog_of(spark, data_dir).materialized(), root)
+        publish_catalog(spark, catalog_of(spark, data_dir), root)
 
 
 def catalog_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,9 +140,11 @@ def catalog_versions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     _loaded(spark, data_dir, root)
     refresh = track_refresh(spark, data_dir)
     done = {v["as_of"].timestamp() for v in published_versions(spark, root) if v["as_of"]}
-    for end in month_ends(refresh):
-        if end.timestamp() > max(done, default=0):
-            sync_catalog(spark, root, refresh.where(F.col("fetched_at") < F.lit(end)), as_of=end)
+    pending = [end for end in month_ends(refresh) if end.timestamp() > max(done, default=0)]
+    for before, end in zip([None, *pending], pending):
+        seen = refresh.where(F.col("fetched_at") < F.lit(end))
+        # The version before holds what was observed until then: only the first one looks for late arrivals.
+        sync_catalog(spark, root, seen if before is None else seen.where(F.col("fetched_at") >= F.lit(before)), as_of=end)
     return version_report(spark, root)
 
 

@@ -101,3 +101,12 @@ def test_monthly_versions(spark, sf0001, scratch):
     listed = lambda root, version: sorted(map(str, sync.catalog_listing(published_catalog(spark, root, version)).collect()))
     assert listed(scratch, 2) == listed(f"{scratch}/early", 1)
     assert {r["version"]: r for r in sync.catalog_versions(spark, sf0001, scratch).collect()} == report
+
+
+def test_each_monthly_version_reads_only_what_is_new(spark, made_up, scratch, monkeypatch):
+    months = [{"id": i, "track": "a", "day": 31 * i, "popularity": i} for i in range(3)]
+    read, sync_catalog = [], sync.sync_catalog
+    monkeypatch.setattr(sync, "sync_catalog", lambda s, root, obs, as_of: read.append(obs.count()) or sync_catalog(s, root, obs, as_of))
+    report = sync.catalog_versions(spark, made_up(*months), f"{scratch}/out").orderBy("version").collect()
+    assert read == [1, 1, 1]
+    assert [r["mean_popularity"] for r in report] == [1.0, 0.5, 1.0, 1.5]
