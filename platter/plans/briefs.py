@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from platter.operators.analytics import exact_percentiles, long_features, pearson
 from platter.plans.catalog import Catalog, catalog_of, published_catalog
 from platter.plans.loading import publish_catalog
-from platter.plans.refresh import distinct_observations
 from platter.session import new_work_dir, stored
 from platter.sources.tables import AUDIO_FEATURES, track_refresh
 
@@ -58,18 +57,19 @@ def genre_briefs(cat: Catalog) -> DataFrame:
 def production_brief(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load and store the catalog once, then write the briefs of all genres from the stored tables alone."""
     out_dir = out_dir or new_work_dir(spark, "brief")
-    publish_catalog(spark, catalog_of(spark, data_dir).materialized(), f"{out_dir}/tables")
+    publish_catalog(spark, catalog_of(spark, data_dir), f"{out_dir}/tables")
     return stored(genre_briefs(published_catalog(spark, f"{out_dir}/tables")), "brief")
 
 
 def monthly_popularity(track: DataFrame, refresh: DataFrame) -> DataFrame:
     """``(month, track_id, popularity)`` of every catalog track available at each month's end.
 
-    Observations are first reduced to one row per track and month. Values then carry over to later
+    Observations are first reduced to one row per track and month; redelivered ones are equal and
+    change no last value. Values then carry over to later
     months within a track, so the largest group is the number of months.
     """
     month = F.trunc(F.to_utc_timestamp("fetched_at", F.current_timezone()), "month")
-    obs = distinct_observations(refresh).withColumn("month", month)
+    obs = refresh.withColumn("month", month)
     version = F.struct("fetched_at", "refresh_id")
     last = lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), version)).alias(f"_{c}")
     seen = obs.groupBy("track_id", "month").agg(last("popularity"), last("status"))
