@@ -20,7 +20,7 @@ from platter.plans.catalog import (
     artist_pieces,
     bridge_artist_album,
     bridge_artist_track,
-    build_catalog,
+    catalog_of,
     cleaned_rows,
     fact_track,
     first_rows,
@@ -120,9 +120,11 @@ def catalog_incremental_load(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or new_work_dir(spark, "incremental")
     tables = {n: f"{out_dir}/{n}" for n in CATALOG_TABLES}
     if not is_stored(spark, f"{out_dir}/_base"):
-        base = build_catalog(cleaned_rows(spark, data_dir))
-        for n, df in base.tables().items():
-            df.write.mode("overwrite").parquet(tables[n])
+        base = catalog_of(spark, data_dir)
+        for n in ("genre", "album", "artist", "track", "artist_track"):
+            getattr(base, n).write.mode("overwrite").parquet(tables[n])
+        links = bridge_artist_album(read_stored(spark, tables["artist_track"]), read_stored(spark, tables["track"]))
+        links.write.mode("overwrite").parquet(tables["artist_album"])
         spark.range(1).write.mode("overwrite").parquet(f"{out_dir}/_base")  # all six tables are complete
     return merge_export(spark, export_text(spark, data_dir), tables)
 
