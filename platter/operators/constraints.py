@@ -24,10 +24,13 @@ def _key_expr(df: DataFrame, c: str, collation: str | None) -> Column:
 
 def unique_violations(df: DataFrame, table: str, keys: Sequence[str], collation: str | None = KEY_COLLATION) -> DataFrame:
     """``(table_name, key_columns, key_value, rows)`` for each key group holding more than one row."""
-    grouped = df.groupBy(*[_key_expr(df, c, collation).alias(f"_k{i}") for i, c in enumerate(keys)]).agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.min(F.concat_ws("|", *[F.col(c).cast("string") for c in keys])).alias("key_value"),
-    )
+    compared = {f"_k{i}": _key_expr(df, c, collation) for i, c in enumerate(keys)}
+    shown = F.concat_ws("|", *[F.col(c).cast("string") for c in keys])
+    rows = df.select(*[k.alias(n) for n, k in compared.items()], shown.alias("_shown"))
+    if any(isinstance(df.schema[c].dataType, StringType) for c in keys):
+        # Texts are sorted to be grouped. Keys seldom repeat, so they are dealt first and sorted once.
+        rows = rows.repartition(*compared)
+    grouped = rows.groupBy(*compared).agg(F.count(F.lit(1)).cast("long").alias("rows"), F.min("_shown").alias("key_value"))
     return grouped.where(F.col("rows") > 1).select(
         F.lit(table).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"), "key_value", "rows"
     )

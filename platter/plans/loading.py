@@ -23,7 +23,7 @@ from platter.operators.constraints import (
     not_null_violations,
     unique_violations,
 )
-from platter.plans.catalog import CATALOG_TABLES, Catalog, build_catalog, catalog_of, cleaned_rows
+from platter.plans.catalog import CATALOG_TABLES, Catalog, bridge_artist_album, build_catalog, catalog_of, clean_rows, cleaned_rows
 from platter.plans.cleaning import preprocess
 from platter.session import new_work_dir
 from platter.sources.catalog_store import list_tables, recreate_namespace, register_table
@@ -159,10 +159,15 @@ def store_catalog(
 
 
 def publish_catalog(spark: SparkSession, cat: Catalog, root: str) -> int:
-    """Store the six tables under ``root`` and make them current together; returns the version number."""
+    """Store the six tables under ``root`` and make them current together; returns the version number.
+
+    Album links are derived from the tracks and credits as stored, so nothing is worked out twice.
+    """
     draft = Draft(spark, root)
-    for name, df in cat.tables().items():
-        draft.add(name, df)
+    for name in ("genre", "album", "artist"):
+        draft.add(name, getattr(cat, name))
+    track, artist_track = draft.add("track", cat.track), draft.add("artist_track", cat.artist_track)
+    draft.add("artist_album", bridge_artist_album(artist_track, track))
     return draft.publish()
 
 
@@ -191,7 +196,8 @@ def _counts(stored: dict[str, DataFrame]) -> DataFrame:
 def load_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None, db: str = "track_catalog") -> DataFrame:
     """Build, audit and store the six tables from all cleaned rows; row counts read back."""
     out_dir = out_dir or new_work_dir(spark, "catalog")
-    stored = store_catalog(spark, track_rows(spark, data_dir), cleaned_rows(spark, data_dir), out_dir, db)
+    raw = track_rows(spark, data_dir)
+    stored = store_catalog(spark, raw, clean_rows(raw), out_dir, db)
     return _counts(stored)
 
 
@@ -202,7 +208,7 @@ def catalog_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     preprocess(spark, raw, f"{out_dir}/split")
     main = read_csv(spark, f"{out_dir}/split/main", CLEAN_SCHEMA)
     holdout = read_csv(spark, f"{out_dir}/split/holdout", CLEAN_SCHEMA)
-    stored = store_catalog(spark, raw, main.checkpoint(eager=True), f"{out_dir}/catalog", db)
+    stored = store_catalog(spark, raw, main, f"{out_dir}/catalog", db)
     return _counts({"main": main, "holdout": holdout, **stored})
 
 
@@ -221,7 +227,7 @@ def import_csv_catalog(spark: SparkSession, csv_dir: str, root: str) -> DataFram
     """Publish the six tables under ``root`` from CSV files in which only the order tells a track's first row."""
     columns = StructType([f for f in CLEAN_SCHEMA.fields if f.name != "row_ord"])
     rows = read_numbered_csv(spark, csv_dir, columns, "row_ord")
-    publish_catalog(spark, build_catalog(rows).materialized(), root)
+    publish_catalog(spark, build_catalog(rows), root)
     places = rows.groupBy("track_id").agg(F.min("row_ord").alias("row_no"))
     return read_version(spark, root)["track"].join(places, "track_id").select(
         "track_id", "row_no", "track_name", "popularity", "explicit", "genre_id", "album_id"
